@@ -6,11 +6,12 @@ share of all rows is reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.keys import raw_object_key
 from quotelake.functions.timecols import iso_day
+from quotelake.operators.ranking import first_and_last
 
 # Separator of the backfill report's day-range label ("first até last").
 RANGE_SEPARATOR = " até "
@@ -84,24 +85,5 @@ def date_range_labels(raw: DataFrame) -> DataFrame:
 
 def head_tail(bars: DataFrame, n: int = 3, key: str = "ticker", order: str = "data_negociacao",
               columns=("preco_abertura", "preco_fechamento", "volume_financeiro_negociado")) -> DataFrame:
-    """The n earliest (side ``first``) and n latest (side ``last``) rows of every key.
-
-    Both rankings come from one pass; each row is emitted once per side it
-    falls in, so a key with fewer than 2n rows shows some rows on both sides.
-    """
-    w = Window.partitionBy(key)
-    ranked = bars.select(
-        "*",
-        F.row_number().over(w.orderBy(F.col(order).asc())).alias("_first"),
-        F.row_number().over(w.orderBy(F.col(order).desc())).alias("_last"),
-    ).where((F.col("_first") <= n) | (F.col("_last") <= n))
-    sides = F.filter(
-        F.array(
-            F.struct(F.lit("first").alias("side"), F.col("_first").alias("position")),
-            F.struct(F.lit("last").alias("side"), F.col("_last").alias("position")),
-        ),
-        lambda s: s["position"] <= n,
-    )
-    return ranked.select("*", F.explode(sides).alias("_s")).select(
-        key, F.col("_s.side").alias("side"), F.col("_s.position").cast("int").alias("position"),
-        order, *columns)
+    """The n earliest (side ``first``) and n latest (side ``last``) bars of every key."""
+    return first_and_last(bars, [key], order, n, [order, *columns])
