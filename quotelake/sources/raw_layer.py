@@ -74,7 +74,8 @@ def extract_rows(extract: DataFrame, clean_prices: bool = True) -> DataFrame:
 
 
 def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
-              first_day: dt.date | None = None, end_day: dt.date | None = None) -> DataFrame:
+              first_day: dt.date | None = None, end_day: dt.date | None = None,
+              landed_where=None) -> DataFrame:
     """Both writers stacked by name on the exchange wall clock, with the trading day.
 
     Repeats are kept and nothing is deduplicated across writers: a ticker-day
@@ -83,6 +84,8 @@ def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
     ``first_day`` and ``end_day`` (exclusive) bound the trading days read. They
     are stated on each writer's stored time column, so Parquet row groups outside
     the range are skipped at the scan; the exact day filter is the caller's.
+    ``landed_where`` restricts the backfill rows kept, after the latest landing
+    of each key is chosen over all of them.
     """
     landed_bound = F.lit(True)
     if first_day is not None:
@@ -92,6 +95,8 @@ def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
         landed_bound = landed_bound & (F.col("data") < wall_clock_literal(_midnight(end_day)))
         extract = extract.where(F.col("data") < instant_literal(_exchange_midnight(end_day)))
     where = landed_bound if (first_day is not None or end_day is not None) else None
+    if landed_where is not None:
+        where = landed_where if where is None else where & landed_where
     stacked = backfill_rows(landed, clean_prices, where).unionByName(
         extract_rows(extract, clean_prices))
     return stacked.withColumn("trading_day", F.to_date("data"))
