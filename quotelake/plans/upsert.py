@@ -61,13 +61,25 @@ def upsert_ticker_days(spark: SparkSession, batch: DataFrame, raw_root: str, sta
     if staged.isEmpty():
         return keys
     land_raw_layer(staged, raw_root)
-    scan = spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_root)
+    scan = batch_partitions(spark, raw_root, keys)
     objects = lake.written_objects(scan, ["date", "ticker"]).join(
         keys.withColumnRenamed("trading_day", "date"), ["date", "ticker"], "left_semi")
     lake.append_manifest(objects, manifest_path, run_at, period)
     return keys
 
 
+def batch_partitions(spark: SparkSession, raw_root: str, keys: DataFrame) -> DataFrame:
+    """Scan of the raw layer pruned to the batch's trading days.
+
+    The distinct days of a batch are bounded by the calendar days of its
+    period, so they are listed as a literal filter that prunes partition
+    directories when the scan is planned; the exact ticker-days are kept by
+    the caller.
+    """
+    days = [r[0] for r in keys.select("trading_day").distinct().collect()]
+    return spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_root).where(F.col("date").isin(days))
+
+
 def layer_with_origin(spark: SparkSession, raw_root: str, batch_keys: DataFrame) -> DataFrame:
     """The raw layer with ``origin``: 'batch' for ticker-days the batch replaced, else 'layer'."""
     flagged = batch_keys.select("ticker", "trading_day", F.lit("batch").alias("_origin"))
