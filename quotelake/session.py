@@ -34,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "quotelake",
     return builder.getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used where a fixed task count matters."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
