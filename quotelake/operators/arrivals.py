@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.keys import date_from_key, decoded, is_data_file
@@ -67,3 +67,23 @@ def requests_by_date(receipts: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+
+
+def receipt_bodies(receipts: DataFrame, run_id) -> DataFrame:
+    """The handler's reply per receipt: status code and a JSON body.
+
+    A 200 body carries a message, the refresh run id, bucket, file and date; a
+    500 body carries a message and the error. ``run_id`` is a column or value
+    naming the refresh run the request joined (a stream uses its batch id).
+    """
+    run = run_id if isinstance(run_id, Column) else F.lit(run_id)
+    ok = F.to_json(F.struct(
+        F.lit("refresh requested").alias("message"), run.cast("string").alias("jobRunId"),
+        F.col("bucket").alias("bucket"), F.col("object_key").alias("file"),
+        F.date_format("partition_date", "yyyy-MM-dd").alias("date")))
+    failed = F.to_json(F.struct(
+        F.lit("refresh not requested").alias("message"),
+        F.lit("notification has no object records").alias("error")))
+    return receipts.select(
+        "notice_id", "record_index", F.col("status_code").alias("statusCode"),
+        F.when(F.col("status_code") == ACCEPTED, ok).otherwise(failed).alias("body"))

@@ -109,3 +109,30 @@ def _midnight(day: dt.date) -> dt.datetime:
 def _exchange_midnight(day: dt.date) -> dt.datetime:
     """The instant a trading day starts on the exchange clock."""
     return dt.datetime(day.year, day.month, day.day) - EXCHANGE_UTC_OFFSET
+
+
+def union_quotes(*frames: DataFrame) -> DataFrame:
+    """Stack quote frames by column name; a column missing from a frame is NULL there.
+
+    Empty frames add nothing and repeated rows are kept.
+    """
+    if not frames:
+        raise ValueError("no frames to stack")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def read_partitioned_raw(spark, root: str, schema, partition_cols=("date",)) -> DataFrame:
+    """Scan a physical raw layer (``date=`` folders, optionally ``ticker=``) with its schema.
+
+    The schema names the partition columns with their types, so partition
+    values are never guessed (ticker ``007`` stays text, dates stay dates) and a
+    filter on them prunes folders before any file is opened.
+    """
+    names = [f.name for f in schema.fields]
+    missing = [c for c in partition_cols if c not in names]
+    if missing:
+        raise ValueError(f"schema lacks partition columns {missing}")
+    return spark.read.schema(schema).option("basePath", root).parquet(root)
