@@ -117,12 +117,6 @@ def filter_trading_day(spark: SparkSession, root: str, day: dt.date = defaults.T
     return filters.filter_trading_day(rows, day)
 
 
-def validate_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined raw rows with the first rule each breaks (values as stored)."""
-    classified = quality.classify_raw(raw_rows(spark, root, clean_prices=False))
-    return quality.raw_quarantine_columns(classified.where(F.col("reason").isNotNull()))
-
-
 def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
     rows = raw_layer.current_landings(Tables(spark, root).landed_quotes).select(
         "ticker", "data", "abertura", "maxima", "minima", "fechamento", "volume", "file_key",

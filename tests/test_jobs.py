@@ -113,3 +113,18 @@ def test_backfill_rejects_a_lone_bound(spark, sf001):
     t = Tables(spark, sf001)
     with pytest.raises(ValueError):
         ingest.run_backfill(spark, t.vendor_history, t.instruments, scratch(), start=dt.date(2024, 1, 1))
+
+
+def test_validation_writes_both_tables_and_counts(spark, sf001):
+    from quotelake.plans import validate
+    from quotelake.plans.quotes import raw_rows
+
+    out = scratch()
+    raw = raw_rows(spark, sf001, clean_prices=False)
+    report = validate.split_raw_quotes(raw, out)
+    accepted = validate.read_outcome(spark, out, validate.ACCEPTED)
+    quarantined = validate.read_outcome(spark, out, validate.QUARANTINED)
+    assert accepted.count() == report.accepted
+    by_reason = {r.reason: r["count"] for r in quarantined.groupBy("reason").count().collect()}
+    assert by_reason == {k: v for k, v in report.quarantined.items() if v}
+    assert report.accepted + sum(report.quarantined.values()) == raw.count()
