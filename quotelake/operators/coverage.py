@@ -6,7 +6,7 @@ share of all rows is reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.keys import raw_object_key
@@ -87,3 +87,31 @@ def head_tail(bars: DataFrame, n: int = 3, key: str = "ticker", order: str = "da
               columns=("preco_abertura", "preco_fechamento", "volume_financeiro_negociado")) -> DataFrame:
     """The n earliest (side ``first``) and n latest (side ``last``) bars of every key."""
     return first_and_last(bars, [key], order, n, [order, *columns])
+
+
+def session_gaps(raw: DataFrame) -> DataFrame:
+    """Runs of exchange sessions missing inside each ticker's history.
+
+    A session is a day on which any ticker has a bar. For each ticker, two of
+    its consecutive trading days with sessions between them make a gap:
+    ``gap_start`` and ``gap_end`` are the first and last missing sessions and
+    ``missing_sessions`` their number. Sessions are numbered once over the
+    calendar (one row per day, so the single ordered window there is bounded by
+    the number of days, not rows); each ticker's days then only need ``lead``
+    over its own days and equi-joins on the session number.
+    """
+    days = raw.select("ticker", "trading_day").distinct()
+    sessions = days.select("trading_day").distinct().select(
+        "trading_day", F.row_number().over(Window.orderBy("trading_day")).alias("session"))
+    numbered = days.join(sessions, "trading_day")
+    w = Window.partitionBy("ticker").orderBy("session")
+    pairs = numbered.select(
+        "ticker", F.col("trading_day").alias("previous_day"), "session",
+        F.lead("trading_day").over(w).alias("next_day"), F.lead("session").over(w).alias("next_session"),
+    ).where(F.col("next_session") - F.col("session") > 1)
+    start = sessions.select(F.col("session").alias("_s"), F.col("trading_day").alias("gap_start"))
+    end = sessions.select(F.col("session").alias("_e"), F.col("trading_day").alias("gap_end"))
+    return (pairs.join(start, pairs["session"] + 1 == start["_s"])
+            .join(end, pairs["next_session"] - 1 == end["_e"])
+            .select("ticker", "previous_day", "gap_start", "gap_end", "next_day",
+                    (F.col("next_session") - F.col("session") - 1).cast("long").alias("missing_sessions")))

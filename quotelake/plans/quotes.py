@@ -79,6 +79,11 @@ def date_range_labels(spark: SparkSession, root: str) -> DataFrame:
     return coverage.date_range_labels(raw_rows(spark, root))
 
 
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions missing inside each ticker's history (days other tickers traded)."""
+    return coverage.session_gaps(raw_rows(spark, root))
+
+
 def scan_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """Backfill raw layer as it stands: the latest landing of each object key."""
     return raw_layer.scan_raw_layer(Tables(spark, root).landed_quotes)

@@ -197,3 +197,15 @@ def test_total_volume_is_conserved(spark, sf0001):
     raw = raw_of(spark, sf0001)
     total = raw.agg(F.sum("volume")).collect()[0][0]
     assert daily_bars(raw).agg(F.sum("volume_financeiro_negociado")).collect()[0][0] == total
+
+
+def test_session_gaps(spark):
+    from quotelake.operators.coverage import session_gaps
+
+    def bar(t, d):
+        return (t, dt.datetime(2026, 1, d), 1.0, 1.0, 1.0, 1.0, 1)
+
+    rows = [bar("B", d) for d in (5, 6, 7, 8, 9, 12)] + [bar("A", d) for d in (5, 6, 9, 12)]
+    out = session_gaps(raw_rows(spark, rows)).collect()
+    assert [(r.ticker, r.previous_day.day, r.gap_start.day, r.gap_end.day, r.next_day.day, r.missing_sessions)
+            for r in out] == [("A", 6, 7, 8, 9, 2)]
