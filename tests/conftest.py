@@ -16,7 +16,9 @@ def data_dir() -> str:
 def spark():
     from quotelake.session import build_session
 
-    session = build_session("local[8]", app_name="quotelake-tests", shuffle_partitions=8)
+    # A half-hour session offset: results must not depend on the session clock.
+    session = build_session("local[8]", app_name="quotelake-tests", shuffle_partitions=8,
+                            extra={"spark.sql.session.timeZone": "Asia/Kolkata"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
