@@ -128,3 +128,11 @@ def test_validation_writes_both_tables_and_counts(spark, sf001):
     by_reason = {r.reason: r["count"] for r in quarantined.groupBy("reason").count().collect()}
     assert by_reason == {k: v for k, v in report.quarantined.items() if v}
     assert report.accepted + sum(report.quarantined.values()) == raw.count()
+
+
+def test_refine_query_over_empty_tables_returns_no_rows(spark):
+    root = scratch()
+    spark.createDataFrame([], LANDED_QUOTES).write.parquet(os.path.join(root, "landed_quotes.parquet"))
+    spark.createDataFrame([], EXTRACT_QUOTES).write.parquet(os.path.join(root, "extract_quotes.parquet"))
+    out = refine.refine_quotes(spark, root, output=os.path.join(scratch(), "refined"), table=None)
+    assert out.count() == 0 and len(out.columns) == 17
