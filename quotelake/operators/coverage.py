@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.keys import raw_object_key
 from quotelake.functions.timecols import iso_day
-from quotelake.operators.ranking import first_and_last
+from quotelake.operators.ranking import first_and_last_bounded
 
 # Separator of the backfill report's day-range label ("first até last").
 RANGE_SEPARATOR = " até "
@@ -85,8 +85,11 @@ def date_range_labels(raw: DataFrame) -> DataFrame:
 
 def head_tail(bars: DataFrame, n: int = 3, key: str = "ticker", order: str = "data_negociacao",
               columns=("preco_abertura", "preco_fechamento", "volume_financeiro_negociado")) -> DataFrame:
-    """The n earliest (side ``first``) and n latest (side ``last``) bars of every key."""
-    return first_and_last(bars, [key], order, n, [order, *columns])
+    """The n earliest (side ``first``) and n latest (side ``last``) bars of every key.
+
+    A key's bars are one per trading day, so both rankings run in one pass.
+    """
+    return first_and_last_bounded(bars, [key], order, n, [order, *columns])
 
 
 def session_gaps(raw: DataFrame) -> DataFrame:

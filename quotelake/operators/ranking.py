@@ -22,3 +22,28 @@ def first_and_last(rows: DataFrame, keys: list[str], order: str, n: int, columns
             *keys, F.lit(side).alias("side"), F.col("position").cast("int").alias("position"),
             *columns))
     return sides[0].unionByName(sides[1])
+
+
+def first_and_last_bounded(rows: DataFrame, keys: list[str], order: str, n: int,
+                           columns: list) -> DataFrame:
+    """Same result as ``first_and_last`` in one pass, for groups of bounded size.
+
+    Both rankings share one partitioning, so the input is computed and
+    shuffled once and each row is emitted once per side it falls in. Use it
+    when a group cannot grow with the data (a ticker's daily bars are one row
+    per trading day); for groups that can hold most rows, ``first_and_last``
+    keeps the per-task group limit ahead of the shuffle.
+    """
+    w = Window.partitionBy(*keys)
+    ranked = rows.select(
+        "*",
+        F.row_number().over(w.orderBy(F.col(order).asc())).alias("_first"),
+        F.row_number().over(w.orderBy(F.col(order).desc())).alias("_last"),
+    ).where((F.col("_first") <= n) | (F.col("_last") <= n))
+    sides = F.filter(
+        F.array(F.struct(F.lit("first").alias("side"), F.col("_first").alias("position")),
+                F.struct(F.lit("last").alias("side"), F.col("_last").alias("position"))),
+        lambda s: s["position"] <= n)
+    return ranked.select("*", F.explode(sides).alias("_s")).select(
+        *keys, F.col("_s.side").alias("side"), F.col("_s.position").cast("int").alias("position"),
+        *columns)

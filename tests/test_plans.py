@@ -35,7 +35,11 @@ def test_day_filter_reaches_both_scans(spark, sf0001):
 def test_top_n_reports_use_group_limits(spark, sf0001):
     assert "WindowGroupLimit" in plan_of(operations.latest_job_runs(spark, sf0001))
     assert "WindowGroupLimit" in plan_of(listing.top_files_per_layer(spark, sf0001))
-    assert "WindowGroupLimit" in plan_of(quotes.head_tail_per_ticker(spark, sf0001))
+
+
+def test_head_tail_computes_bars_once(spark, sf0001):
+    plan = plan_of(quotes.head_tail_per_ticker(spark, sf0001))
+    assert plan.count("FileScan parquet") == 3  # landed rows, landing keys, extractor rows
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
