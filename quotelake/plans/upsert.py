@@ -64,7 +64,7 @@ def upsert_ticker_days(spark: SparkSession, batch: DataFrame, raw_root: str, sta
     scan = batch_partitions(spark, raw_root, keys)
     objects = lake.written_objects(scan, ["date", "ticker"]).join(
         keys.withColumnRenamed("trading_day", "date"), ["date", "ticker"], "left_semi")
-    lake.append_manifest(objects, manifest_path, run_at, period)
+    lake.write_manifest(objects, manifest_path, run_at, period)
     return keys
 
 

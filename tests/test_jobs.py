@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quotelake.plans import ingest, refine
+from quotelake.sinks import lake
 from quotelake.plans.oracles import oracle_query
 from quotelake.schemas import EXTRACT_QUOTES, LANDED_QUOTES
 from quotelake.sources.raw_layer import unify_raw
@@ -81,7 +82,7 @@ def test_backfill_results_manifest_and_verification(spark, sf001):
     t = Tables(spark, sf001)
     results, verification, summary = ingest.run_backfill(spark, t.vendor_history, t.instruments, out)
     assert_same_rows(rows_of_spark(results), rows_of_duck(duck(sf001), oracle_query("backfill_quotes")))
-    manifest = spark.read.parquet(os.path.join(out, "manifest"))
+    manifest = lake.read_manifest(spark, os.path.join(out, "manifest"))
     objects = glob.glob(os.path.join(out, "raw", "date=*", "ticker=*", "*.parquet"))
     assert manifest.count() == len(objects)
     assert manifest.agg(F.sum("records")).first()[0] == results.agg(F.sum("records")).first()[0]
@@ -136,3 +137,12 @@ def test_refine_query_over_empty_tables_returns_no_rows(spark):
     spark.createDataFrame([], EXTRACT_QUOTES).write.parquet(os.path.join(root, "extract_quotes.parquet"))
     out = refine.refine_quotes(spark, root, output=os.path.join(scratch(), "refined"), table=None)
     assert out.count() == 0 and len(out.columns) == 17
+
+
+def test_backfill_rerun_keeps_one_manifest_row_per_object(spark, sf001):
+    out = scratch()
+    t = Tables(spark, sf001)
+    ingest.run_backfill(spark, t.vendor_history, t.instruments, out)
+    first = lake.read_manifest(spark, os.path.join(out, "manifest")).count()
+    ingest.run_backfill(spark, t.vendor_history, t.instruments, out)
+    assert lake.read_manifest(spark, os.path.join(out, "manifest")).count() == first
