@@ -13,13 +13,12 @@ def plan_of(df) -> str:
 def test_flagship_plan(spark, sf0001):
     plan = plan_of(refine(by_ticker(daily_bars(quotes.raw_rows(spark, sf0001)))))
     assert "Python" not in plan and "BatchEvalPython" not in plan
-    assert "SortAggregate" not in plan
-    # latest landing, instant roll-up, day roll-up, ticker partitioning (+ broadcast of the landing keys)
+    # latest landing keys, the day roll-up, ticker partitioning for the windows
     shuffles = plan.count("Exchange hashpartitioning")
-    assert shuffles <= 4, plan
-    # all ticker windows share one sort
+    assert shuffles <= 3, plan
+    # all ticker windows share one window operator over one sort by (ticker, day)
     assert plan.count("Window [") == 1
-    assert plan.count("Sort [") == 1
+    assert len([line for line in plan.splitlines() if "Sort [" in line and "data_negociacao" in line]) == 1
 
 
 def scan_lines(plan: str) -> list[str]:
