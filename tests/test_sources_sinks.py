@@ -106,3 +106,27 @@ def test_receipt_bodies(spark):
     ok = json.loads(out[1].body)
     assert out[1].statusCode == 200 and ok["jobRunId"] == "run-7" and ok["date"] == "2024-03-04"
     assert out[2].statusCode == 500 and "error" in json.loads(out[2].body)
+
+
+def test_compression_report_round_trip(spark, sf0001):
+    """CSV sizes equal files Spark's CSV writer produces; Parquet sizes equal the listing's."""
+    from quotelake.functions.keys import key_of
+    from quotelake.plans.listing import RAW_CSV_COLUMNS, compression_report as report_of
+    from quotelake.sources.raw_layer import current_landings
+    from tests.compare import duck
+
+    report = {r.ticker: r for r in report_of(spark, sf0001).collect()}
+    t = Tables(spark, sf0001)
+    stored = t.file_manifest.select(key_of("path").alias("file_key"))
+    rows = current_landings(t.landed_quotes).join(stored, "file_key", "left_semi").select(*RAW_CSV_COLUMNS)
+    for ticker in sorted(report)[:5]:
+        out = os.path.join(scratch(), "csv")
+        rows.where(F.col("ticker") == ticker).coalesce(1).write.option("header", True).csv(out)
+        size = sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("part-"))
+        assert report[ticker].csv_bytes == size, ticker
+    want = dict(duck(sf0001).execute("""
+        SELECT m.ticker, sum(l.length) FROM file_manifest m JOIN object_listing l USING (path)
+        WHERE regexp_extract(m.path, '^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)/(.*)$', 2)
+              IN (SELECT file_key FROM landed_quotes)
+        GROUP BY 1""").fetchall())
+    assert {k: r.parquet_bytes for k, r in report.items()} == {k: int(v) for k, v in want.items()}
