@@ -99,6 +99,16 @@ def hourly_invocations(spark: SparkSession, metrics: DataFrame, function_name: s
         "hour_start", F.coalesce("invocations", F.lit(0.0)).alias("invocations"))
 
 
+def invocation_total(hourly: DataFrame) -> DataFrame:
+    """One row: the total over an hourly invocation report and whether it is zero.
+
+    A function with no invocations in the window usually means its trigger is
+    not wired; the flag makes that a column a monitor can alert on.
+    """
+    return hourly.agg(F.coalesce(F.sum("invocations"), F.lit(0.0)).alias("total")).select(
+        "total", (F.col("total") == 0).alias("no_invocations"))
+
+
 def hourly_totals(metrics: DataFrame) -> DataFrame:
     """Invocations per function and UTC hour, over every datapoint."""
     return metrics.groupBy("function_name", hour_start("ts").alias("hour_start")).agg(

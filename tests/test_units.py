@@ -209,3 +209,13 @@ def test_session_gaps(spark):
     out = session_gaps(raw_rows(spark, rows)).collect()
     assert [(r.ticker, r.previous_day.day, r.gap_start.day, r.gap_end.day, r.next_day.day, r.missing_sessions)
             for r in out] == [("A", 6, 7, 8, 9, 2)]
+
+
+def test_invocation_total_flags_silence(spark):
+    from quotelake.operators.monitoring import invocation_total
+
+    hourly = spark.createDataFrame([(dt.datetime(2024, 1, 1, h), 0.0) for h in range(24)],
+                                   "hour_start timestamp, invocations double")
+    assert invocation_total(hourly).first() == (0.0, True)
+    busy = hourly.union(spark.createDataFrame([(dt.datetime(2024, 1, 2), 3.0)], hourly.schema))
+    assert invocation_total(busy).first() == (3.0, False)
