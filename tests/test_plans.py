@@ -13,9 +13,10 @@ def plan_of(df) -> str:
 def test_flagship_plan(spark, sf0001):
     plan = plan_of(refine(by_ticker(daily_bars(quotes.raw_rows(spark, sf0001)))))
     assert "Python" not in plan and "BatchEvalPython" not in plan
-    # latest landing keys, the day roll-up, ticker partitioning for the windows
-    shuffles = plan.count("Exchange hashpartitioning")
-    assert shuffles <= 3, plan
+    # the day roll-up and the ticker partitioning for the windows; superseded
+    # landings are measured first and broadcast, so raw rows are not shuffled for them
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "LeftAnti" in plan and "BroadcastExchange" in plan
     # all ticker windows share one window operator over one sort by (ticker, day)
     assert plan.count("Window [") == 1
     assert len([line for line in plan.splitlines() if "Sort [" in line and "data_negociacao" in line]) == 1
@@ -38,11 +39,10 @@ def test_top_n_reports_use_group_limits(spark, sf0001):
 
 def test_head_tail_computes_bars_once(spark, sf0001):
     plan = plan_of(quotes.head_tail_per_ticker(spark, sf0001))
-    assert plan.count("FileScan parquet") == 3  # landed rows, landing keys, extractor rows
+    assert plan.count("FileScan parquet") == 2  # backfill rows and extractor rows, once each
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
     schemas = sorted(s.split("ReadSchema: ")[1] for s in scan_lines(plan_of(quotes.rows_per_ticker(spark, sf0001))))
-    assert schemas == ["struct<file_key:string,landed_at:timestamp>",
-                       "struct<ticker:string,file_key:string,landed_at:timestamp>",
+    assert schemas == ["struct<ticker:string,file_key:string,landed_at:timestamp>",
                        "struct<ticker:string>"]

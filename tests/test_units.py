@@ -219,3 +219,26 @@ def test_invocation_total_flags_silence(spark):
     assert invocation_total(hourly).first() == (0.0, True)
     busy = hourly.union(spark.createDataFrame([(dt.datetime(2024, 1, 2), 3.0)], hourly.schema))
     assert invocation_total(busy).first() == (3.0, False)
+
+
+def test_latest_landing_without_rewrites_needs_no_join(spark):
+    from quotelake.sources.raw_layer import current_landings
+
+    landed = spark.createDataFrame(
+        [("A", dt.datetime(2024, 3, 4), 1.0, 1.0, 1.0, 1.0, 1, "raw/a.parquet", dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc))],
+        LANDED_QUOTES)
+    plan = current_landings(landed)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_many_superseded_landings_fall_back_to_a_shuffled_join(spark):
+    from quotelake.sources.raw_layer import current_landings
+
+    old, new = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    rows = [("A", dt.datetime(2024, 3, 4), float(i), 1.0, 1.0, 1.0, i, f"raw/{i}.parquet", t)
+            for i in range(5) for t in (old, new)]
+    landed = spark.createDataFrame(rows, LANDED_QUOTES)
+    small = current_landings(landed, broadcast_rows=0)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert sorted(r.volume for r in small.collect()) == [0, 1, 2, 3, 4]
