@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,40 @@ def start_raw_arrivals(spark: SparkSession, source: str, output: str, checkpoint
     return writer.start()
 
 
+def start_object_arrivals(spark: SparkSession, raw_root: str, schema: T.StructType, output: str,
+                          checkpoint: str, files_per_trigger: int | None = None,
+                          available_now: bool = True):
+    """Emit every new Parquet object of a physical raw folder once, with its key and row count.
+
+    Objects carry no key column: the key is the object's path below
+    ``raw_root`` (``raw/date=D/...``) and the landing time its modification
+    time, both from the file source's hidden ``_metadata`` column. Only
+    ``*.parquet`` objects are read. A rewritten object is a new file to the
+    source, so each landing is emitted once.
+    """
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+              .option("recursiveFileLookup", "true"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    base = raw_root.rstrip("/")
+    # The file source reports URIs (file:/x, s3://bucket/x); the root's path part
+    # is what they share, whatever form the root was given in.
+    root_path = urllib.parse.urlparse(base).path.rstrip("/")
+    layer = root_path.rsplit("/", 1)[-1]
+    objects = reader.load(base, format="parquet").select(
+        F.concat(F.lit(layer + "/"), F.substring_index(F.col("_metadata.file_path"), root_path + "/", -1))
+        .alias("file_key"),
+        F.col("_metadata.file_modification_time").alias("landed_at"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_key", "landed_at").agg(F.count(F.lit(1)).alias("row_count"))
+        write_batch(counts, output, batch_id)
+
+    writer = objects.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def raw_arrivals_table(spark: SparkSession, output: str) -> DataFrame:
     """Every emitted landing once, with its partition date and whether a later landing replaced it."""
     counts = read_batches(spark, output, LANDING_COUNTS).groupBy("file_key", "landed_at").agg(
