@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.keys import date_from_key
 from quotelake.functions.prices import PRICE_COLUMNS, nan_to_null
+from quotelake.schemas import LANDED_QUOTES
 from quotelake.functions.timecols import (
     instant_literal, instant_to_exchange_clock, truncate_to_millis, wall_clock_literal,
 )
@@ -158,3 +159,33 @@ def read_partitioned_raw(spark, root: str, schema, partition_cols=("date",)) ->
     if missing:
         raise ValueError(f"schema lacks partition columns {missing}")
     return spark.read.schema(schema).option("basePath", root).parquet(root)
+
+
+def read_raw_objects(spark, root: str) -> DataFrame:
+    """Rows of a physical backfill raw folder in the landed-rows shape.
+
+    Objects hold the quote columns (``ticker, data, abertura, maxima, minima,
+    fechamento, volume``); under ``date=``/``ticker=`` folders the folder
+    values fill the partition columns, typed by the declared schema (ticker
+    ``007`` stays text). The object key is the file's path below the folder's parent
+    (``raw/date=D/...``) and the landing time its modification time, both from
+    the file source's hidden ``_metadata`` column. A rewritten object replaces
+    its file, so every row read is current and the latest-landing step finds
+    nothing to remove.
+    """
+    import urllib.parse
+
+    from pyspark.sql import types as T
+
+    quote_fields = [f for f in LANDED_QUOTES.fields if f.name not in ("file_key", "landed_at")]
+    base = root.rstrip("/")
+    root_path = urllib.parse.urlparse(base).path.rstrip("/")
+    layer = root_path.rsplit("/", 1)[-1]
+    scan = (spark.read.schema(T.StructType(quote_fields)).option("basePath", base)
+            .option("pathGlobFilter", "*.parquet").parquet(base))
+    return scan.select(
+        *[f.name for f in quote_fields],
+        F.concat(F.lit(layer + "/"), F.substring_index(F.col("_metadata.file_path"), root_path + "/", -1))
+        .alias("file_key"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )

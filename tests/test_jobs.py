@@ -146,3 +146,23 @@ def test_backfill_rerun_keeps_one_manifest_row_per_object(spark, sf001):
     first = lake.read_manifest(spark, os.path.join(out, "manifest")).count()
     ingest.run_backfill(spark, t.vendor_history, t.instruments, out)
     assert lake.read_manifest(spark, os.path.join(out, "manifest")).count() == first
+
+
+def test_refine_over_a_physical_raw_folder(spark, sf0001):
+    """Landing the current rows as objects and refining the folder equals refining the table."""
+    from quotelake.sources.raw_layer import current_landings, read_raw_objects
+
+    t = Tables(spark, sf0001)
+    raw = os.path.join(scratch(), "raw")
+    current = current_landings(t.landed_quotes).withColumn("trading_day", F.to_date("data"))
+    lake.write_raw_by_ticker_date(
+        current.select("ticker", "data", "abertura", "maxima", "minima", "fechamento", "volume", "trading_day"),
+        raw)
+    objects = read_raw_objects(spark, raw)
+    key = objects.select("file_key").first()[0]
+    assert key.startswith("raw/date=") and key.endswith(".parquet")
+    out = os.path.join(scratch(), "refined")
+    refine.refine_layer(spark, unify_raw(objects.drop("date"), t.extract_quotes), out, table=None)
+    want = refine.refine_quotes(spark, sf0001, output=os.path.join(scratch(), "refined"), table=None)
+    assert_same_rows(rows_of_spark(refine.read_refined(spark, out).drop("data_processamento")),
+                     rows_of_spark(want.drop("data_processamento")))
