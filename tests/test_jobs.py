@@ -166,3 +166,13 @@ def test_refine_over_a_physical_raw_folder(spark, sf0001):
     want = refine.refine_quotes(spark, sf0001, output=os.path.join(scratch(), "refined"), table=None)
     assert_same_rows(rows_of_spark(refine.read_refined(spark, out).drop("data_processamento")),
                      rows_of_spark(want.drop("data_processamento")))
+
+
+def test_ingest_report_lists_written_objects(spark, sf001):
+    t = Tables(spark, sf001)
+    out = scratch()
+    report = ingest.run_ingest(spark, t.vendor_history, t.instruments, out)
+    objects = report.objects.collect()
+    files = glob.glob(os.path.join(out, "raw", "date=*", "*.parquet"))
+    assert len(objects) == len(files) and sum(o.records for o in objects) == report.rows
+    assert ingest.run_ingest(spark, t.vendor_history, t.instruments, scratch(), tickers=["NO_SUCH"]).objects is None
