@@ -10,16 +10,18 @@ UTC-03:00 is already the next day in UTC.
 from __future__ import annotations
 
 import datetime as dt
+import urllib.parse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.functions.keys import date_from_key
 from quotelake.functions.prices import PRICE_COLUMNS, nan_to_null
-from quotelake.schemas import LANDED_QUOTES
 from quotelake.functions.timecols import (
     instant_literal, instant_to_exchange_clock, truncate_to_millis, wall_clock_literal,
 )
+from quotelake.schemas import LANDED_QUOTES
 from quotelake.session import checkpoint_root
 
 # Exchange clock relative to UTC (UTC-03:00, no daylight saving).
@@ -173,10 +175,6 @@ def read_raw_objects(spark, root: str) -> DataFrame:
     its file, so every row read is current and the latest-landing step finds
     nothing to remove.
     """
-    import urllib.parse
-
-    from pyspark.sql import types as T
-
     quote_fields = [f for f in LANDED_QUOTES.fields if f.name not in ("file_key", "landed_at")]
     base = root.rstrip("/")
     root_path = urllib.parse.urlparse(base).path.rstrip("/")
