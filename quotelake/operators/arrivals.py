@@ -63,7 +63,7 @@ def requests_by_date(receipts: DataFrame) -> DataFrame:
     return ok.groupBy("partition_date").agg(
         F.count_distinct("notice_id").alias("notices"),
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("bucket", "object_key").alias("objects"),
+        F.count_distinct(F.struct("bucket", "object_key")).alias("objects"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )

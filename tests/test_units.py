@@ -242,3 +242,16 @@ def test_many_superseded_landings_fall_back_to_a_shuffled_join(spark):
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert sorted(r.volume for r in small.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_requests_count_objects_without_bucket_names(spark):
+    from quotelake.operators.arrivals import requests_by_date
+
+    # Notification payloads below are made up for the test.
+    no_bucket = '{"Records":[{"s3":{"object":{"key":"raw/date=2024-03-04/A.parquet"}}}]}'
+    with_bucket = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/date=2024-03-04/A.parquet"}}}]}'
+    notices = spark.createDataFrame(
+        [(1, dt.datetime(2024, 3, 5), no_bucket), (2, dt.datetime(2024, 3, 6), with_bucket)],
+        "notice_id long, received_at timestamp, payload string")
+    out = requests_by_date(handle_notices(notices, AS_OF, keep=("received_at",))).collect()
+    assert [(r.notices, r.records, r.objects) for r in out] == [(2, 2, 2)]
