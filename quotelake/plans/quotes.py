@@ -23,6 +23,7 @@ def raw_rows(spark: SparkSession, root: str, clean_prices: bool = True, **bounds
 
 
 def bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars over the whole raw layer (shared by the bar-based queries)."""
     return roll_up_daily(raw_rows(spark, root))
 
 
@@ -44,38 +45,47 @@ def refined_view(spark: SparkSession, root: str, as_of: dt.datetime = defaults.A
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows read and refined rows (distinct ticker-days) they make."""
     return coverage.layer_row_counts(raw_rows(spark, root))
 
 
 def rows_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per ticker."""
     return coverage.rows_per_ticker(raw_rows(spark, root))
 
 
 def distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers present in the raw layer, exact text."""
     return coverage.distinct_tickers(raw_rows(spark, root))
 
 
 def distinct_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days of each ticker with their raw rows."""
     return coverage.distinct_trading_days(raw_rows(spark, root))
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, sorted ticker list and earliest and latest bar time, in one row."""
     return coverage.dataset_summary(raw_rows(spark, root))
 
 
 def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: raw rows, objects, trading days, first and last day."""
     return coverage.ticker_coverage(raw_rows(spark, root))
 
 
 def head_tail_per_ticker(spark: SparkSession, root: str, n: int = defaults.HEAD_TAIL_ROWS) -> DataFrame:
+    """The first and last n daily bars of every ticker."""
     return coverage.head_tail(bars(spark, root), n)
 
 
 def raw_object_key(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical object key of every ticker-day, with its rows and stored keys."""
     return coverage.raw_object_keys(raw_rows(spark, root))
 
 
 def date_range_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, its first and last trading day as the backfill report labels them."""
     return coverage.date_range_labels(raw_rows(spark, root))
 
 
@@ -90,11 +100,13 @@ def scan_raw_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_raw_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Both writers' rows on one wall-clock schema with writer and trading day."""
     return raw_rows(spark, root)
 
 
 def filter_period(spark: SparkSession, root: str, period: str = defaults.PERIOD,
                   as_of: dt.date = defaults.AS_OF_DAY) -> DataFrame:
+    """Raw rows in a trailing period (Nd, months, years, ytd, max) ending on as_of."""
     kind = filters.parse_period(period)
     first = None
     if kind[0] == "months":
@@ -113,16 +125,19 @@ def _months_before(day: dt.date, months: int) -> dt.date:
 
 def filter_date_range(spark: SparkSession, root: str, start: dt.date = defaults.RANGE_START,
                       end: dt.date = defaults.RANGE_END) -> DataFrame:
+    """Raw rows with start <= trading day < end."""
     filters.check_date_range(start, end)
     return filters.filter_date_range(raw_rows(spark, root, first_day=start, end_day=end), start, end)
 
 
 def filter_trading_day(spark: SparkSession, root: str, day: dt.date = defaults.TRADING_DAY) -> DataFrame:
+    """Raw rows of one trading day from both writers."""
     rows = raw_rows(spark, root, first_day=day, end_day=day + dt.timedelta(days=1))
     return filters.filter_trading_day(rows, day)
 
 
 def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Current backfill rows occurring more than once, with their copies."""
     rows = raw_layer.current_landings(Tables(spark, root).landed_quotes).select(
         "ticker", "data", "abertura", "maxima", "minima", "fechamento", "volume", "file_key",
         "landed_at")
@@ -130,30 +145,36 @@ def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_writer_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-days stored by both writers, with each writer's rows and volume."""
     return quality.cross_writer_overlap(raw_rows(spark, root)).select(
         "ticker", "trading_day", "rows_a", "rows_b", "volume_a", "volume_b")
 
 
 def trading_day_shift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Extractor bars whose UTC date differs from their exchange trading day."""
     return quality.trading_day_shift(Tables(spark, root).extract_quotes)
 
 
 def superseded_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Object keys landed more than once, with the rows the overwrite replaced."""
     return quality.superseded_landings(Tables(spark, root).landed_quotes)
 
 
 def late_landings(spark: SparkSession, root: str,
                   threshold_days: int = defaults.LATE_THRESHOLD_DAYS) -> DataFrame:
+    """Landings that arrived more than threshold_days after the date in their key."""
     return quality.late_landings(Tables(spark, root).landed_quotes, threshold_days)
 
 
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest record counts against rows stored under each key, both ways."""
     t = Tables(spark, root)
     manifest = t.file_manifest.select(key_of("path").alias("file_key"), "records")
     return quality.manifest_reconciliation(manifest, t.landed_quotes)
 
 
 def approx_distinct_ticker_days(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct ticker-days and exact rows per month."""
     return approx.approx_distinct_ticker_days(raw_rows(spark, root))
 
 
