@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import binary_codes, bpe_codec, order_minhash, packing, page_archive, quality_rules
 from quotelake.llm import secret_scan, sharding, token_counts, url_filter
 from quotelake.llm.token_units import library_encoder
+from quotelake.llm.work_tables import with_small_batches
 from quotelake.session import new_work_dir
 
 #: Host and path prefixes that are decided by hand.
@@ -29,7 +30,7 @@ TOKEN_LIMIT = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return with_small_batches(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> bytes:
@@ -75,6 +76,7 @@ def archived_web_pages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_texts(documents: DataFrame) -> DataFrame:
     """Tokenize documents and pack them into sequences of 4096 tokens; a document ends with its own mark."""
     encode = bpe_codec.encoded_with(library_encoder, "json", tokenizer_file())
+    with_small_batches(documents)
     ids = F.concat(encode(F.col("text")), F.lit(DOCUMENT_END.to_bytes(4, "little")))
     return packing.pack(documents.select("doc_id", ids.alias("ids")), "doc_id", "ids").withColumnsRenamed(
         {"example_id": "doc_id", "example_tokens": "doc_tokens"})
