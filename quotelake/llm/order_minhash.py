@@ -34,7 +34,7 @@ ENTRY_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ENTRIES, dtype=np.
 #: One-bit sketch for candidates whose entries say too little: bits, and most that may differ.
 #: At the threshold 51 of 512 differ on average, with a deviation of 7.
 BITS = 512
-MOST_DIFFERING = 75
+MOST_DIFFERING = 72
 BIT_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BITS, dtype=np.uint64) | np.uint64(1)
 
 SKETCH = StructType([StructField("shingles", IntegerType()), StructField("content", BinaryType()),
@@ -172,7 +172,7 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
                      .select("id", F.when(F.col("shingles") > 0, F.col("first_id")).otherwise(F.col("id")).alias("first_id")), "members")
 
     entry = (rows.join(contents.select("content", F.col("first_id").alias("id")), ["content", "id"], "left_semi")
-             .dropDuplicates(["id"]).select("id", "shingles", F.explode("entries").alias("entry")))
+             .dropDuplicates(["id"]).select("id", "shingles", F.posexplode("entries").alias("place", "entry")))
     sizes = entry.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(entry.join(stored(sizes, "entry-sizes"), "entry"), "shared-entries")
     scores = stored(shared.groupBy("id").agg(F.sum("size").alias("score")), "scores")
@@ -187,18 +187,22 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     links = stored(verified(star, grams), "star-links")
 
     classes = stored(components(links), "star-classes").withColumnRenamed("node", "id")
-    placed = (shared.select("entry", "id", "shingles").join(classes, "id", "left")
-              .join(grams.select("id", "bits"), "id")
-              .select("entry", "id", "shingles", "bits", F.coalesce("component", "id").alias("component")))
+    placed = shared.select("entry", "place", "id", "shingles").join(classes, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     mixed_entries = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low != high").select("entry"))
-    placed = stored(placed.join(mixed_entries, "entry"), "mixed-entries")
+    sketches = grams.select("id", "bits").join(rows.select("id", "entries").dropDuplicates(["id"]), "id")
+    placed = stored(placed.join(mixed_entries, "entry").join(sketches, "id"), "mixed-entries")
     x, y = placed.alias("x"), placed.alias("y")
     differing = sum((F.bit_count(F.col("x.bits")[at].bitwiseXOR(F.col("y.bits")[at])) for at in range(BITS // 64)), F.lit(0))
+    # Two texts that share several entries meet in the first one only.
+    met_before = F.lit(False)
+    for place in range(ENTRIES - 1):
+        met_before = met_before | ((F.col("x.place") > place) & (F.col("x.entries")[place] == F.col("y.entries")[place]))
     rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.id") < F.col("y.id"))
                    & (F.col("x.component") != F.col("y.component")) & alike(F.col("x.shingles"), F.col("y.shingles"))
-                   & (differing <= MOST_DIFFERING))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+                   & (differing <= MOST_DIFFERING) & ~met_before)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     more = stored(verified(rest, grams), "further-links")
     classes = stored(components(links.union(more)), "classes")
     return (members.join(classes, F.col("first_id") == F.col("node"), "left")
