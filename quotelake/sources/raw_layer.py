@@ -22,14 +22,11 @@ from quotelake.functions.timecols import (
     instant_literal, instant_to_exchange_clock, truncate_to_millis, wall_clock_literal,
 )
 from quotelake.schemas import LANDED_QUOTES
-from quotelake.session import checkpoint_root
+from quotelake.session import new_work_dir
 
 # Exchange clock relative to UTC (UTC-03:00, no daylight saving).
 EXCHANGE_UTC_OFFSET = dt.timedelta(hours=-3)
 
-# Superseded landings up to this many rows (about 100 bytes each) are broadcast.
-SUPERSEDED_BROADCAST_ROWS = 2_000_000
-
 WRITER_BACKFILL = "B"
 WRITER_EXTRACT = "A"
 
@@ -39,36 +36,23 @@ def landings(landed: DataFrame) -> DataFrame:
     return landed.groupBy("file_key", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def superseded_landings(landed: DataFrame) -> DataFrame:
-    """(file_key, landed_at) of every landing that a later landing of the same key replaced."""
-    per_landing = landed.select("file_key", "landed_at").distinct()
-    latest = per_landing.groupBy("file_key").agg(F.max("landed_at").alias("_latest"))
-    return (per_landing.join(latest, "file_key")
-            .where(F.col("landed_at") < F.col("_latest")).select("file_key", "landed_at"))
-
-
-def current_landings(landed: DataFrame, where=None,
-                     broadcast_rows: int = SUPERSEDED_BROADCAST_ROWS) -> DataFrame:
+def current_landings(landed: DataFrame, where=None) -> DataFrame:
     """Rows of the latest landing of each object key; older landings were overwritten.
 
-    Only superseded landings (keys landed again, older landings only) have to
-    be removed, and there are usually few. They are computed from the
-    (file_key, landed_at) columns alone, checkpointed to the shared checkpoint
-    folder and counted, so the plan for the raw rows is chosen on a measured
-    size: none means no join at all; up to ``broadcast_rows`` are broadcast and
-    the raw rows are filtered in their scan tasks without a shuffle; more fall
-    back to a shuffled anti join. ``where`` restricts the rows returned, never
-    the choice of the latest landing.
+    Only keys landed more than once matter. One aggregate over the key and landing
+    time finds them; they are written to the shared work folder, so that Spark knows their
+    size when it plans the join with the raw rows. ``where`` restricts the
+    rows returned, never the choice of the latest landing.
     """
     rows = landed if where is None else landed.where(where)
-    checkpoint_root(landed.sparkSession)
-    stale = superseded_landings(landed).checkpoint(eager=True)
-    count = stale.count()
-    if count == 0:
-        return rows
-    if count <= broadcast_rows:
-        stale = F.broadcast(stale)
-    return rows.join(stale, ["file_key", "landed_at"], "left_anti")
+    spark = landed.sparkSession
+    path = new_work_dir(spark, "rewritten-keys")
+    rewritten = (landed.groupBy("file_key").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_latest"))
+                 .where("_first < _latest").select("file_key", "_latest"))
+    rewritten.write.parquet(path)
+    latest = spark.read.schema(rewritten.schema).parquet(path)
+    return (rows.join(latest, "file_key", "left")
+            .where(F.col("_latest").isNull() | (F.col("landed_at") == F.col("_latest"))).drop("_latest"))
 
 
 def scan_raw_layer(landed: DataFrame) -> DataFrame:

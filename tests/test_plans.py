@@ -13,17 +13,18 @@ def plan_of(df) -> str:
 def test_flagship_plan(spark, sf0001):
     plan = plan_of(refine(by_ticker(daily_bars(quotes.raw_rows(spark, sf0001)))))
     assert "Python" not in plan and "BatchEvalPython" not in plan
-    # the day roll-up and the ticker partitioning for the windows; superseded
-    # landings are measured first and broadcast, so raw rows are not shuffled for them
+    # the day roll-up and the ticker partitioning for the windows; keys landed again are
+    # few here and known in size, so Spark broadcasts them and raw rows are not shuffled for them
     assert plan.count("Exchange hashpartitioning") == 2, plan
-    assert "LeftAnti" in plan and "BroadcastExchange" in plan
+    assert "LeftOuter" in plan and "BroadcastExchange" in plan
     # all ticker windows share one window operator over one sort by (ticker, day)
     assert plan.count("Window [") == 1
     assert len([line for line in plan.splitlines() if "Sort [" in line and "data_negociacao" in line]) == 1
 
 
 def scan_lines(plan: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+    """Scans of the tables; the small list of keys landed again is left out."""
+    return [line for line in plan.splitlines() if "FileScan parquet" in line and "_latest" not in line]
 
 
 def test_day_filter_reaches_both_scans(spark, sf0001):
@@ -39,7 +40,7 @@ def test_top_n_reports_use_group_limits(spark, sf0001):
 
 def test_head_tail_computes_bars_once(spark, sf0001):
     plan = plan_of(quotes.head_tail_per_ticker(spark, sf0001))
-    assert plan.count("FileScan parquet") == 2  # backfill rows and extractor rows, once each
+    assert len(scan_lines(plan)) == 2  # backfill rows and extractor rows, once each
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
