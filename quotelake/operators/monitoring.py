@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import strip_space
 from quotelake.functions.timecols import (
-    epoch_millis_to_instant, hour_start, instant_literal, run_duration, utc_text,
+    epoch_millis_to_instant, hour_start, instant_literal, run_duration, to_epoch_micros, utc_text,
 )
 from quotelake.operators.approx import approx_quantiles
 
@@ -94,7 +94,7 @@ def hourly_invocations(spark: SparkSession, metrics: DataFrame, function_name: s
         & (F.col("ts") >= instant_literal(start)) & (F.col("ts") < instant_literal(as_of)))
     sums = window.groupBy(hour_start("ts").alias("hour_start")).agg(F.sum("n").alias("invocations"))
     grid = spark.range(hours).select(
-        F.timestamp_seconds(F.lit(int(start.timestamp())) + F.col("id") * 3600).alias("hour_start"))
+        F.timestamp_seconds(F.lit(to_epoch_micros(start) // 1_000_000) + F.col("id") * 3600).alias("hour_start"))
     return grid.join(sums, "hour_start", "left").select(
         "hour_start", F.coalesce("invocations", F.lit(0.0)).alias("invocations"))
 

@@ -57,9 +57,9 @@ def test_tag_and_union(spark):
 def test_scan_quote_history(spark, sf001):
     t = Tables(spark, sf001)
     symbol = t.vendor_history.select("simbolo").first()[0]
-    rows = scan_quote_history(t.vendor_history, symbol, "max", as_of=dt.date(2024, 12, 31)).collect()
+    rows = scan_quote_history(t.vendor_history, symbol, dt.date(2024, 12, 31), "max").collect()
     assert rows and all(r.simbolo == symbol and r.interval == "1d" for r in rows)
-    assert scan_quote_history(t.vendor_history, "NO.SUCH", "1mo", as_of=dt.date(2024, 12, 31)).count() == 0
+    assert scan_quote_history(t.vendor_history, "NO.SUCH", dt.date(2024, 12, 31)).count() == 0
 
 
 def test_partitioned_raw_keeps_text_tickers(spark):
