@@ -27,31 +27,25 @@ def handle_notices(notices: DataFrame, as_of: dt.datetime, layer: str = "raw",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One 500 row per undecodable or empty notice; one 200 row per accepted record.
 
-    A payload that is not valid JSON, lacks ``Records`` or has an empty one
+    One pass over the notices. A payload that is not valid JSON, lacks ``Records`` or has an empty one
     yields a single 500 receipt. Records whose decoded key is not a Parquet
     object of ``layer`` yield nothing. ``keep`` names notice columns to carry along.
     """
-    records = F.from_json("payload", ARRIVAL_EVENT)["Records"]
-    parsed = notices.select("notice_id", *keep, records.alias("_records"))
-    usable = F.coalesce(F.size("_records") > 0, F.lit(False))
-
-    failed = parsed.where(~usable).select(
-        "notice_id", *keep,
-        F.lit(None).cast("int").alias("record_index"), F.lit(FAILED).alias("status_code"),
-        F.lit(None).cast("string").alias("bucket"), F.lit(None).cast("string").alias("object_key"),
-        F.lit(None).cast("date").alias("partition_date"))
-
-    exploded = parsed.where(usable).select(
-        "notice_id", *keep, F.posexplode("_records").alias("record_index", "_record"))
-    key = decoded(F.col("_record.s3.object.key"))
+    # Read as a one-element array, a payload with anything after its closing brace is no JSON.
+    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<Records:array<string>>>",
+                          {"allowSingleQuotes": "false"})
+    records = F.when(F.size(wrapped) == 1, wrapped[0]["Records"])
+    each = notices.select("notice_id", *keep, F.posexplode_outer(F.when(F.size(records) > 0, records)).alias("record_index", "_text"))
+    # Records are read one by one: one that is no object spoils none of the others.
+    record = F.from_json("_text", ARRIVAL_EVENT["Records"].dataType.elementType)
+    failed = F.col("record_index").isNull()
+    receipts = each.withColumn("_record", record).select(
+        "notice_id", *keep, "record_index", F.when(failed, FAILED).otherwise(ACCEPTED).alias("status_code"),
+        F.col("_record.s3.bucket.name").alias("bucket"), decoded(F.col("_record.s3.object.key")).alias("object_key"))
     fallback = F.lit(utc_date_of(as_of))
-    accepted = exploded.select(
-        "notice_id", *keep, F.col("record_index").cast("int").alias("record_index"),
-        F.lit(ACCEPTED).alias("status_code"),
-        F.col("_record.s3.bucket.name").alias("bucket"), key.alias("object_key"),
-    ).where(is_data_file("object_key", layer)).withColumn(
-        "partition_date", F.coalesce(date_from_key("object_key"), fallback))
-    return failed.unionByName(accepted).select(*RECEIPT_COLUMNS, *keep)
+    return (receipts.where(failed | is_data_file("object_key", layer))
+            .withColumn("partition_date", F.when(~failed, F.coalesce(date_from_key("object_key"), fallback)))
+            .select(*RECEIPT_COLUMNS, *keep))
 
 
 def requests_by_date(receipts: DataFrame) -> DataFrame:

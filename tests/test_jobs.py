@@ -176,3 +176,42 @@ def test_ingest_report_lists_written_objects(spark, sf001):
     files = glob.glob(os.path.join(out, "raw", "date=*", "*.parquet"))
     assert len(objects) == len(files) and sum(o.records for o in objects) == report.rows
     assert ingest.run_ingest(spark, t.vendor_history, t.instruments, scratch(), tickers=["NO_SUCH"]).objects is None
+
+
+def test_sql_table_shows_the_latest_refinement(spark, sf0001):
+    from quotelake.plans.refine import refined_table_sql, refine_quotes
+
+    name = "quotes_test.refined_latest"
+    rows = refine_quotes(spark, sf0001, table=name)
+    everything = refined_table_sql(spark, sf0001, table=name)
+    assert everything.agg({"sessions": "sum"}).first()[0] == rows.count()
+    assert spark.table(name).select("ticker").inputFiles()[0] not in rows.inputFiles()
+    one = everything.first()
+    only = refined_table_sql(spark, sf0001, one.ano, one.mes, one.ticker, table=name).collect()
+    assert only == [one]
+
+
+def test_backfills_keep_their_manifests_and_report_unreadable_times(spark, tmp_path):
+    instruments = spark.createDataFrame([("A", None), ("B", None), ("C", None)], "ticker string, simbolo string")
+    bar = lambda s, day: (s, f"{day} 00:00:00-03:00", 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0)
+    vendor = spark.createDataFrame(
+        [bar("A", "2024-12-30"), bar("B", "2024-12-30"), bar("B", "not a day"), bar("C", "2024-12-30"), bar("C", "2024-12-27")],
+        "simbolo string, bar_time string, open_price double, high_price double, low_price double, close_price double, volume long, "
+        "dividends double, stock_splits double")
+    for tickers in (["A", "B"], ["C"], ["C"]):
+        results, _, summary = ingest.run_backfill(spark, vendor, instruments, str(tmp_path), tickers, "5d", as_of=dt.date(2024, 12, 31))
+        assert summary.failed == ("B" in tickers) and summary.succeeded == 1
+    assert sorted(r.ticker for r in lake.read_manifest(spark, str(tmp_path / "manifest")).collect()) == ["A", "C", "C"]
+
+
+def test_validation_without_bad_rows(spark, tmp_path):
+    from quotelake.plans import validate
+
+    raw = spark.createDataFrame([("A", dt.datetime(2024, 3, 4), 1.0, 2.0, 1.0, 1.5, 10, "k", "B", dt.date(2024, 3, 4))],
+                                "ticker string, data timestamp_ntz, abertura double, maxima double, minima double, fechamento double, "
+                                "volume long, file_key string, writer string, trading_day date")
+    for rows, accepted in ((raw, 1), (raw.limit(0), 0)):
+        out = str(tmp_path / str(accepted))
+        validate.split_raw_quotes(rows, out)
+        assert validate.read_outcome(spark, out, validate.ACCEPTED).count() == accepted
+        assert validate.read_outcome(spark, out, validate.QUARANTINED).count() == 0

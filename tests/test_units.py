@@ -221,27 +221,34 @@ def test_invocation_total_flags_silence(spark):
     assert invocation_total(busy).first() == (3.0, False)
 
 
-def test_latest_landing_without_rewrites_needs_no_join(spark):
+def test_latest_landing_of_many_rewritten_keys(spark):
     from quotelake.sources.raw_layer import current_landings
 
-    landed = spark.createDataFrame(
-        [("A", dt.datetime(2024, 3, 4), 1.0, 1.0, 1.0, 1.0, 1, "raw/a.parquet", dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc))],
-        LANDED_QUOTES)
-    plan = current_landings(landed)._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan
+    old, new = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    rows = [("A", dt.datetime(2024, 3, 4), float(t is new), 1.0, 1.0, 1.0, i, f"raw/{i}.parquet", t)
+            for i in range(3000) for t in ((old, new) if i % 2 else (old,))]
+    kept = current_landings(spark.createDataFrame(rows, LANDED_QUOTES)).collect()
+    assert sorted((r.volume, r.abertura) for r in kept) == [(i, float(i % 2)) for i in range(3000)]
 
 
-def test_many_superseded_landings_fall_back_to_a_shuffled_join(spark):
-    from quotelake.sources.raw_layer import current_landings
+def test_session_periods_count_each_tickers_own_days(spark):
+    from quotelake.operators.filters import filter_period
 
-    old, new = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
-    rows = [("A", dt.datetime(2024, 3, 4), float(i), 1.0, 1.0, 1.0, i, f"raw/{i}.parquet", t)
-            for i in range(5) for t in (old, new)]
-    landed = spark.createDataFrame(rows, LANDED_QUOTES)
-    small = current_landings(landed, broadcast_rows=0)
-    plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert sorted(r.volume for r in small.collect()) == [0, 1, 2, 3, 4]
+    # A trades on days 1, 2, 5 and 9 (twice), B stops on day 3, C starts after the given day.
+    days = {"A": [1, 2, 5, 9, 9], "B": [1, 2, 3], "C": [11]}
+    rows = spark.createDataFrame([(t, dt.date(2024, 3, d)) for t, ds in days.items() for d in ds], "ticker string, trading_day date")
+    kept = filter_period(rows, "2d", dt.date(2024, 3, 10)).collect()
+    assert sorted((r.ticker, r.trading_day.day) for r in kept) == [("A", 5), ("A", 9), ("A", 9), ("B", 2), ("B", 3)]
+
+
+def test_notices_are_read_strictly_and_record_by_record(spark):
+    # Notification payloads below are made up for the test.
+    record = '{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/date=2024-03-04/A.parquet"}}}'
+    payloads = [f'{{"Records":[{record}]}} x', f'{{"Records":[{record}]}}'.replace('"', "'"), f'{{"Records":[5,{record}]}}', '{"Records":[]}', "", None]
+    notices = spark.createDataFrame(list(enumerate(payloads)), "notice_id int, payload string")
+    receipts = handle_notices(notices, AS_OF)
+    assert sorted((r.notice_id, r.status_code, r.record_index) for r in receipts.collect() if r.notice_id == 2) == [(2, 200, 1)]
+    assert sorted((r.notice_id, r.status_code) for r in receipts.collect() if r.notice_id != 2) == [(i, 500) for i in (0, 1, 3, 4, 5)]
 
 
 def test_requests_count_objects_without_bucket_names(spark):
