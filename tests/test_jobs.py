@@ -215,3 +215,14 @@ def test_validation_without_bad_rows(spark, tmp_path):
         validate.split_raw_quotes(rows, out)
         assert validate.read_outcome(spark, out, validate.ACCEPTED).count() == accepted
         assert validate.read_outcome(spark, out, validate.QUARANTINED).count() == 0
+
+
+def test_a_large_day_is_written_by_several_tasks_and_replaced_alone(spark, tmp_path):
+    days = spark.range(0, 40_000, 1, 8).selectExpr(
+        "cast(id as string) ticker", "id volume", "if(id < 39000, date'2024-03-04', date'2024-03-05') trading_day")
+    with lake.session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        lake.write_raw_by_date(days, str(tmp_path))
+        assert len(glob.glob(f"{tmp_path}/date=2024-03-04/*.parquet")) > 1
+        lake.write_raw_by_date(days.where("id < 100"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).groupBy("date").count().orderBy("date").collect() == [
+        (dt.date(2024, 3, 4), 100), (dt.date(2024, 3, 5), 1000)]
