@@ -57,7 +57,7 @@ def find_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def scan(files: DataFrame, path: str, text: str, ledger: str) -> DataFrame:
-    """``path`` and ``spans`` (kind, start, end) of every row of ``files``.
+    """``path``, ``blob`` (the text's SHA-256) and ``spans`` (kind, start, end) of every row of ``files``.
 
     ``path`` names the column that identifies a row, for example a file at a
     commit; ``ledger`` is the folder of the ledger table, made if missing. A NULL
@@ -78,7 +78,7 @@ def scan(files: DataFrame, path: str, text: str, ledger: str) -> DataFrame:
     findings = (spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0))
                 .dropDuplicates(["blob"]).select("blob", "spans"))
     return (blobs.join(stored(findings, "findings"), "blob", "left")
-            .select("path", F.coalesce("spans", F.array().cast(FINDINGS)).alias("spans")))
+            .select("path", "blob", F.coalesce("spans", F.array().cast(FINDINGS)).alias("spans")))
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
