@@ -18,25 +18,27 @@ MASK = "[secret]"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the learned quality rules reject."""
+    """Drop documents that the learned quality rules reject. Rows without an id stay."""
     judged, _ = quality_rules.judge(docs, "doc_id", "text", table(spark, folder, "labels"))
     return docs.join(stored(judged.where("not kept").select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
+    """Keep one document of each class of near copies. Rows without an id stay."""
     classes = order_minhash.near_copies(docs, "doc_id", "text")
     return docs.join(stored(classes.where("not kept").select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts; ``n_chars`` follows the new text."""
+    """Replace credentials in the texts; ``n_chars`` follows the new text. NULL texts stay NULL."""
     found = secret_scan.scan(docs, "doc_id", "text", new_work_dir(spark, "secret-ledger"))
-    found = stored(found.where(F.size("spans") > 0).dropDuplicates(["path"]), "secrets")
-    text = secret_scan.masked(F.col("text"), F.col("spans"), MASK)
-    return (docs.join(found, docs["doc_id"] == found["path"], "left")
-            .withColumn("text", F.when(F.col("spans").isNotNull(), text).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
+    found = stored(found.where(F.size("spans") > 0).dropDuplicates(["blob"]).select(
+        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "secrets")
+    # Joined by content, so that rows with equal or missing ids get their own text's spans.
+    held = F.col("_spans").isNotNull()
+    return (docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(found, "_blob", "left")
+            .withColumn("text", F.when(held, secret_scan.masked(F.col("text"), F.col("_spans"), MASK)).otherwise(F.col("text")))
+            .withColumn("n_chars", F.when(held, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 
