@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.keys import date_from_key, decoded, is_data_file
-from quotelake.functions.timecols import utc_date_of
+from quotelake.functions.timecols import iso_day, utc_date_of
 from quotelake.schemas import ARRIVAL_EVENT
 
 ACCEPTED = 200
 FAILED = 500
+# Messages of the handler's replies.
+STARTED = "Glue Job started successfully"
+NOT_STARTED = "Error starting Glue Job"
 
 RECEIPT_COLUMNS = ["notice_id", "record_index", "status_code", "bucket", "object_key",
                    "partition_date"]
@@ -63,21 +66,17 @@ def requests_by_date(receipts: DataFrame) -> DataFrame:
     )
 
 
-def receipt_bodies(receipts: DataFrame, run_id) -> DataFrame:
-    """The handler's reply per receipt: status code and a JSON body.
+def replies(receipts: DataFrame) -> DataFrame:
+    """The handler's reply to each receipt: a JSON body, and its main fields as columns.
 
-    A 200 body carries a message, the refresh run id, bucket, file and date; a
-    500 body carries a message and the error. ``run_id`` is a column or value
-    naming the refresh run the request joined (a stream uses its batch id).
+    An accepted record's body names the run requested for it, which is derived from the notice, so
+    that a notice handled again gets the same reply. Fields without a value are left out of the body.
     """
-    run = run_id if isinstance(run_id, Column) else F.lit(run_id)
-    ok = F.to_json(F.struct(
-        F.lit("refresh requested").alias("message"), run.cast("string").alias("jobRunId"),
-        F.col("bucket").alias("bucket"), F.col("object_key").alias("file"),
-        F.date_format("partition_date", "yyyy-MM-dd").alias("date")))
-    failed = F.to_json(F.struct(
-        F.lit("refresh not requested").alias("message"),
-        F.lit("notification has no object records").alias("error")))
-    return receipts.select(
-        "notice_id", "record_index", F.col("status_code").alias("statusCode"),
-        F.when(F.col("status_code") == ACCEPTED, ok).otherwise(failed).alias("body"))
+    accepted = F.col("status_code") == ACCEPTED
+    run = F.concat_ws("-", F.lit("refresh"), "notice_id", "record_index")
+    parts = receipts.select(
+        "notice_id", "record_index", "status_code", F.when(accepted, STARTED).otherwise(NOT_STARTED).alias("message"),
+        F.when(accepted, run).alias("jobRunId"), "bucket", F.col("object_key").alias("file"), iso_day("partition_date").alias("date"),
+        F.when(~accepted, "the notification holds no object records").alias("error"))
+    body = F.to_json(F.struct("message", "jobRunId", "bucket", "file", "date", "error"), {"ignoreNullFields": "true"})
+    return parts.select("notice_id", "record_index", "status_code", "message", "bucket", "file", "date", body.alias("body"))

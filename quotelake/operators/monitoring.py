@@ -40,6 +40,26 @@ def failed_runs(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
         run_duration(as_of=as_of).alias("duration_s"))
 
 
+def failed_run_logs(runs: DataFrame, events: DataFrame, lines: int = 10) -> DataFrame:
+    """Every failed run with the size, last time and last ``lines`` messages of its log.
+
+    A run's log is the stream named like it, in any group. Counts are combined in each task and
+    the last lines are picked with a group limit, so a run that logs most of all events is never
+    brought into one task.
+    """
+    failed = runs.where(F.col("state").isin(*FAILED_STATES)).select("run_id", "job", "state", "started_on", "error")
+    logs = events.withColumnRenamed("stream", "run_id").join(failed.select("run_id"), "run_id", "left_semi")
+    totals = logs.groupBy("run_id").agg(F.count(F.lit(1)).alias("events"), F.max("timestamp_ms").alias("_last"))
+    latest_first = Window.partitionBy("run_id").orderBy(*[F.col(c).desc() for c in ("timestamp_ms", "log_group", "message")])
+    last = logs.select("*", F.row_number().over(latest_first).alias("_back")).where(F.col("_back") <= lines)
+    tails = last.groupBy("run_id").agg(
+        F.sort_array(F.collect_list(F.struct(-F.col("_back"), strip_space("message").alias("message"))))["message"].alias("tail"))
+    return failed.join(totals, "run_id", "left").join(tails, "run_id", "left").select(
+        *failed.columns, F.coalesce("events", F.lit(0).cast("long")).alias("events"),
+        epoch_millis_to_instant("_last").alias("last_event"),
+        F.coalesce("tail", F.array().cast("array<string>")).alias("tail"))
+
+
 def run_duration_quantiles(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
     durations = run_durations(runs, as_of)
     return approx_quantiles(durations, ["job", "state"], "duration_s", [0.5, 0.9, 0.99],

@@ -15,6 +15,8 @@ AS_OF_DAY = dt.date(2024, 12, 31)
 PERIOD = "1mo"
 # Rows per ticker shown by the head and tail report.
 HEAD_TAIL_ROWS = 3
+# Ticker of the index that betas are measured against.
+INDEX = "QZIX"
 # Objects per layer shown by the first and last files report.
 TOP_FILES = 10
 # Landing lag above which a landing counts as late, in days.
@@ -25,6 +27,7 @@ LOG_GROUP = "/jobs/quotes-refine/output"
 LOG_STREAMS = 5
 LOG_LINES = 10
 LATEST_RUNS = 3
+REFINE_JOB = "quotes-refine-job"
 # Explicit range of the date-range filter: the last quarter of 2024.
 RANGE_START = dt.date(2024, 10, 1)
 RANGE_END = dt.date(2025, 1, 1)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import symbols
+from quotelake.plans import defaults
 from quotelake.sources import vendor as vendor_bars
 from quotelake.sources.tables import Tables
 
@@ -33,6 +36,12 @@ def symbols_without_data(spark: SparkSession, root: str, requested=None) -> Data
                                         _requested(spark, requested, "ticker"))
 
 
+def scan_quote_history(spark: SparkSession, root: str, symbols=None, period: str = defaults.PERIOD,
+                       as_of: dt.date = defaults.AS_OF_DAY) -> DataFrame:
+    """Stored vendor bars of the given symbols (default all), dividends and splits included."""
+    return vendor_bars.scan_quote_history(Tables(spark, root).vendor_history, as_of, period, symbols)
+
+
 def normalize_vendor_quotes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return vendor_bars.normalize_vendor_quotes(t.vendor_history, t.instruments)

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import ingest_report, monitoring
+from quotelake.operators import ingest_report, monitoring, trigger_chain
+from quotelake.operators.arrivals import handle_notices
 from quotelake.plans import defaults
 from quotelake.sources.tables import Tables
 
@@ -51,3 +52,16 @@ def hourly_invocations(spark: SparkSession, root: str, function_name: str = defa
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest_report.ingest_summary(Tables(spark, root).ingest_results)
+
+
+def failed_run_logs(spark: SparkSession, root: str, lines: int = defaults.LOG_LINES) -> DataFrame:
+    """Every failed or timed-out run with its error and the last lines it logged."""
+    t = Tables(spark, root)
+    return monitoring.failed_run_logs(t.job_runs, t.log_events, lines)
+
+
+def trigger_chain_audit(spark: SparkSession, root: str, job: str = defaults.REFINE_JOB) -> DataFrame:
+    """Per bucket and partition date: objects stored, objects notified, and the run that refreshed them."""
+    t = Tables(spark, root)
+    receipts = handle_notices(t.arrival_notices, defaults.AS_OF, keep=("received_at",))
+    return trigger_chain.audit(t.object_listing, receipts, t.job_runs, job)

@@ -47,7 +47,8 @@ def oracle_query(name: str) -> str:
     if not shared:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_shared_sql(n).strip()}\n)" for n in shared)
-    return f"WITH {ctes}\n{body}"
+    # A query with table expressions of its own goes on from the shared ones.
+    return f"WITH {ctes},\n{body[5:]}" if body.startswith("WITH ") else f"WITH {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.keys import key_of
-from quotelake.operators import approx, coverage, filters, quality
+from quotelake.operators import approx, coverage, filters, quality, signals
 from quotelake.operators.bars import daily_bars as roll_up_daily
 from quotelake.operators.indicators import add_indicators, refine
 from quotelake.plans import defaults
@@ -39,6 +39,16 @@ def bar_indicators(spark: SparkSession, root: str) -> DataFrame:
         "preco_dia_anterior", "variacao_diaria_pct", "dias_desde_inicio", "ano", "mes")
 
 
+def trend_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a ticker's 7-session average crosses its 21-session average."""
+    return signals.trend_signals(add_indicators(bars(spark, root)))
+
+
+def ticker_risk_report(spark: SparkSession, root: str, index: str = defaults.INDEX) -> DataFrame:
+    """Per ticker: volatility, worst drawdown and beta against the index."""
+    return signals.ticker_risk(add_indicators(bars(spark, root)), index)
+
+
 def refined_view(spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
     """The refined table as a lazy DataFrame, without writing it."""
     return refine(bars(spark, root), as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every quotelake session wants: UTC session clock so timestamps print
 # the same everywhere, adaptive execution for runtime join and skew decisions.
@@ -69,6 +69,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and return the written table.
+
+    For results that several later steps read: they are computed once, survive lost
+    executors, and their size is known when Spark plans the joins.
+    """
+    path = new_work_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any URI Hadoop can open)."""
     jvm = spark.sparkContext._jvm

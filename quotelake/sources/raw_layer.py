@@ -22,7 +22,7 @@ from quotelake.functions.timecols import (
     instant_literal, instant_to_exchange_clock, truncate_to_millis, wall_clock_literal,
 )
 from quotelake.schemas import LANDED_QUOTES
-from quotelake.session import new_work_dir
+from quotelake.session import stored
 
 # Exchange clock relative to UTC (UTC-03:00, no daylight saving).
 EXCHANGE_UTC_OFFSET = dt.timedelta(hours=-3)
@@ -45,13 +45,9 @@ def current_landings(landed: DataFrame, where=None) -> DataFrame:
     rows returned, never the choice of the latest landing.
     """
     rows = landed if where is None else landed.where(where)
-    spark = landed.sparkSession
-    path = new_work_dir(spark, "rewritten-keys")
     rewritten = (landed.groupBy("file_key").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_latest"))
                  .where("_first < _latest").select("file_key", "_latest"))
-    rewritten.write.parquet(path)
-    latest = spark.read.schema(rewritten.schema).parquet(path)
-    return (rows.join(latest, "file_key", "left")
+    return (rows.join(stored(rewritten, "rewritten-keys"), "file_key", "left")
             .where(F.col("_latest").isNull() | (F.col("landed_at") == F.col("_latest"))).drop("_latest"))
 
 

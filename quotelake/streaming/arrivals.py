@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.functions.keys import date_from_key, is_data_file
-from quotelake.operators.arrivals import RECEIPT_COLUMNS, handle_notices
+from quotelake.operators.arrivals import handle_notices, replies
 from quotelake.schemas import ARRIVAL_NOTICES, LANDED_QUOTES
 from quotelake.streaming.batches import read_batches, run_to_completion, write_batch
 
@@ -96,9 +96,10 @@ def run_raw_arrivals(spark: SparkSession, source: str, output: str, checkpoint:
 
 def start_arrival_receipts(spark: SparkSession, source: str, output: str, checkpoint: str,
                            as_of: dt.datetime, files_per_trigger: int | None = None,
-                           available_now: bool = True):
+                           available_now: bool = True, with_replies: bool = False):
     """The arrival handler over notifications as they are received.
 
+    ``with_replies`` writes the handler's JSON reply to each record or unusable notice instead of its receipt.
     Handling is a per-row map, so the stream needs no state; the Parquet file
     sink commits each micro-batch atomically through its log, which gives
     exactly-once output across restarts.
@@ -107,17 +108,13 @@ def start_arrival_receipts(spark: SparkSession, source: str, output: str, checkp
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     receipts = handle_notices(reader.parquet(source), as_of)
-    writer = (receipts.writeStream.format("parquet").option("path", output)
+    writer = ((replies(receipts) if with_replies else receipts).writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def receipts_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*RECEIPT_COLUMNS)
-
-
 def run_arrival_receipts(spark: SparkSession, source: str, output: str, checkpoint: str,
                          as_of: dt.datetime, **options) -> DataFrame:
     run_to_completion(start_arrival_receipts(spark, source, output, checkpoint, as_of, **options))
-    return receipts_table(spark, output)
+    return spark.read.parquet(output)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators.arrivals import handle_notices, receipt_bodies
+from quotelake.operators.arrivals import handle_notices, replies
 from quotelake.operators.storage import compression_report
 from quotelake.sinks.lake import write_compat_parquet, write_partitioned
 from quotelake.sources.inventory import list_files
@@ -55,11 +55,14 @@ def test_tag_and_union(spark):
 
 
 def test_scan_quote_history(spark, sf001):
-    t = Tables(spark, sf001)
-    symbol = t.vendor_history.select("simbolo").first()[0]
-    rows = scan_quote_history(t.vendor_history, symbol, dt.date(2024, 12, 31), "max").collect()
-    assert rows and all(r.simbolo == symbol and r.interval == "1d" for r in rows)
-    assert scan_quote_history(t.vendor_history, "NO.SUCH", dt.date(2024, 12, 31)).count() == 0
+    vendor = Tables(spark, sf001).vendor_history
+    symbol = vendor.select("simbolo").first()[0]
+    day = dt.date(2024, 12, 31)
+    assert scan_quote_history(vendor, day, "max", [symbol]).drop("trading_day").exceptAll(vendor.where(F.col("simbolo") == symbol)).isEmpty()
+    assert scan_quote_history(vendor, day, "5d", [symbol]).select("trading_day").distinct().count() == 5
+    assert scan_quote_history(vendor, day, "max", ["NO.SUCH"]).count() == 0
+    with pytest.raises(ValueError):
+        scan_quote_history(vendor, day, "7d")
 
 
 def test_partitioned_raw_keeps_text_tickers(spark):
@@ -96,16 +99,18 @@ def test_compression_report_sizes(spark):
     assert out["B"].saving_pct == round((1 - 7 / (header + len("B,3,4\n"))) * 100, 2)
 
 
-def test_receipt_bodies(spark):
+def test_replies_are_valid_json(spark):
     # Notification payloads below are made up for the test.
+    key = 'raw/date=2024-03-04/"Ação"\\\\.parquet'
     notices = spark.createDataFrame(
-        [(1, '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/date=2024-03-04/A.parquet"}}}]}'),
+        [(1, json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}}]})),
          (2, "not json")], "notice_id long, payload string")
     receipts = handle_notices(notices, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
-    out = {r.notice_id: r for r in receipt_bodies(receipts, "run-7").collect()}
-    ok = json.loads(out[1].body)
-    assert out[1].statusCode == 200 and ok["jobRunId"] == "run-7" and ok["date"] == "2024-03-04"
-    assert out[2].statusCode == 500 and "error" in json.loads(out[2].body)
+    out = {r.notice_id: r for r in replies(receipts).collect()}
+    ok, failed = json.loads(out[1].body), json.loads(out[2].body)
+    assert out[1].status_code == 200 and ok["jobRunId"] and ok["file"] == out[1].file == key
+    assert ok["date"] == out[1].date == "2024-03-04" and ok["message"] == out[1].message
+    assert out[2].status_code == 500 and set(failed) == {"message", "error"} and out[2].file is None
 
 
 def test_compression_report_round_trip(spark, sf0001):
