@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.keys import raw_object_key
 from quotelake.functions.timecols import iso_day
 from quotelake.operators.ranking import first_and_last_bounded
+from quotelake.session import stored
 
 # Separator of the backfill report's day-range label ("first até last").
 RANGE_SEPARATOR = " até "
@@ -103,7 +104,7 @@ def session_gaps(raw: DataFrame) -> DataFrame:
     the number of days, not rows); each ticker's days then only need ``lead``
     over its own days and equi-joins on the session number.
     """
-    days = raw.select("ticker", "trading_day").distinct()
+    days = stored(raw.select("ticker", "trading_day").distinct(), "trading-days")
     sessions = days.select("trading_day").distinct().select(
         "trading_day", F.row_number().over(Window.orderBy("trading_day")).alias("session"))
     numbered = days.join(sessions, "trading_day")

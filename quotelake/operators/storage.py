@@ -137,20 +137,18 @@ def refined_partition_audit(expected: DataFrame, listing: DataFrame) -> DataFram
     )
 
 
-def compression_report(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+def compression_report(rows: DataFrame, objects: DataFrame, columns: list[str]) -> DataFrame:
     """Per ticker: bytes of its Parquet objects against the same rows as CSV text.
 
-    ``rows`` are the stored rows (with ``ticker``); ``stored`` has one row per
-    object with ``ticker`` and ``length``. The CSV size is the UTF-8 length of
+    ``rows`` are the stored rows (with ``file_key`` and ``ticker``); ``objects`` has the ``file_key`` and
+    ``length`` of each stored object. Rows of other keys don't count. The CSV size is the UTF-8 length of
     each row written as CSV plus its line end, and one header line per ticker.
     ``saving_pct`` is ``(1 - parquet_bytes / csv_bytes) * 100``.
     """
     header = len(",".join(columns).encode("utf-8")) + 1
     line = F.octet_length(F.to_csv(F.struct(*[F.col(c) for c in columns]))) + 1
-    csv = rows.groupBy("ticker").agg((F.sum(line) + header).alias("csv_bytes"))
-    parquet = stored.groupBy("ticker").agg(F.sum("length").alias("parquet_bytes"),
-                                          F.count(F.lit(1)).alias("objects"))
-    joined = csv.join(parquet, "ticker", "inner")
-    return joined.select(
-        "ticker", "objects", "parquet_bytes", "csv_bytes",
-        F.round((1 - F.col("parquet_bytes") / F.col("csv_bytes")) * 100, 2).alias("saving_pct"))
+    csv = rows.groupBy("file_key", "ticker").agg(F.sum(line).alias("_csv"))
+    sizes = objects.groupBy("file_key").agg(F.sum("length").alias("_bytes"), F.count(F.lit(1)).alias("_objects"))
+    return csv.join(sizes, "file_key").groupBy("ticker").agg(
+        F.sum("_objects").alias("objects"), F.sum("_bytes").alias("parquet_bytes"), (F.sum("_csv") + header).alias("csv_bytes"),
+    ).withColumn("saving_pct", F.round((1 - F.col("parquet_bytes") / F.col("csv_bytes")) * 100, 2))

@@ -1,14 +1,16 @@
-"""Upsert of ticker-days into a physical raw layer.
+"""Upsert of vendor bars into the raw layer, by ticker and trading day.
 
-The raw layer is stored one object per ticker and trading day
-(``date=D/ticker=T/``). A fresh vendor extract replaces exactly the ticker-days
-it covers by dynamic partition overwrite; every other object is left alone, and
-rerunning the same batch rewrites the same objects with the same rows.
+A fresh vendor extract is landed as one object per ticker and trading day
+(``date=D/ticker=T/``), replacing what an earlier run landed there. Those objects
+take the place of the stored rows of the same ticker-days; all other stored
+rows are read where they are, so the cost of a run follows the extract, not the layer.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,15 @@ from pyspark.sql import types as T
 
 from quotelake.operators import filters
 from quotelake.plans import defaults
+from quotelake.plans.refine import REFINED_TABLE, RefineReport, read_refined, refine_layer
+from quotelake.session import new_work_dir, path_exists
 from quotelake.sinks import lake
+from quotelake.sources.raw_layer import current_landings, stack_writers
+from quotelake.sources.tables import Tables
 from quotelake.sources.vendor import normalize_vendor_quotes
 
 RAW_COLUMNS = ["ticker", "data", "abertura", "maxima", "minima", "fechamento", "volume"]
-# Physical raw layer: data columns plus the partition columns date and ticker.
+# Landed objects: data columns plus the partition columns date and ticker.
 RAW_LAYER_SCHEMA = T.StructType([
     T.StructField("data", T.TimestampNTZType()), T.StructField("abertura", T.DoubleType()),
     T.StructField("maxima", T.DoubleType()), T.StructField("minima", T.DoubleType()),
@@ -37,51 +43,70 @@ def vendor_batch(vendor: DataFrame, instruments: DataFrame, period: str = defaul
     return filters.filter_period(dated, period, as_of, key="ticker").select(*RAW_COLUMNS, "trading_day")
 
 
-def land_raw_layer(rows: DataFrame, raw_root: str) -> None:
-    """Write raw rows (with ``trading_day``) as one object per ticker and day."""
-    lake.write_raw_by_ticker_date(rows.select(*RAW_COLUMNS, "trading_day"), raw_root)
+def land_ticker_days(spark: SparkSession, batch: DataFrame, output: str, run_at: dt.datetime, period: str) -> int:
+    """Land ``batch`` under ``output/raw``, replacing exactly its ticker-days; return its rows.
 
-
-def read_raw_layer(spark: SparkSession, raw_root: str) -> DataFrame:
-    return (spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_root)
-            .select(*RAW_COLUMNS, F.col("date").alias("trading_day")))
-
-
-def upsert_ticker_days(spark: SparkSession, batch: DataFrame, raw_root: str, staging: str,
-                       manifest_path: str, run_at: dt.datetime, period: str) -> DataFrame:
-    """Replace the batch's ticker-days in the raw layer and record a manifest row per object.
-
-    The batch is staged as a table first, so the vendor scan runs once and a
-    retried write sees the same rows. Returns the (ticker, trading_day) keys the
-    batch replaced.
+    The batch is staged first, so the vendor scan runs once and a retried write sees the same
+    rows. The manifest under ``output`` gets a row per written object.
     """
-    batch.select(*RAW_COLUMNS, "trading_day").write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    keys = staged.select("ticker", "trading_day").distinct()
-    if staged.isEmpty():
-        return keys
-    land_raw_layer(staged, raw_root)
-    scan = batch_partitions(spark, raw_root, keys)
-    objects = lake.written_objects(scan, ["date", "ticker"]).join(
-        keys.withColumnRenamed("trading_day", "date"), ["date", "ticker"], "left_semi")
-    lake.write_manifest(objects, manifest_path, run_at, period)
-    return keys
-
-
-def batch_partitions(spark: SparkSession, raw_root: str, keys: DataFrame) -> DataFrame:
-    """Scan of the raw layer pruned to the batch's trading days.
-
-    The distinct days of a batch are bounded by the calendar days of its
-    period, so they are listed as a literal filter that prunes partition
-    directories when the scan is planned; the exact ticker-days are kept by
-    the caller.
+    batch.write.mode("overwrite").parquet(f"{output}/staging")
+    staged = spark.read.schema(batch.schema).parquet(f"{output}/staging")
+    rows = staged.count()
+    if rows:
+        lake.write_raw_by_ticker_date(staged, f"{output}/raw")
+        keys = staged.select(F.col("trading_day").alias("date"), "ticker").distinct()
+        # The days of a period are bounded by the calendar; as literals they prune the folders read.
+        days = [r[0] for r in keys.select("date").distinct().collect()]
+        scan = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").where(F.col("date").isin(days))
+        objects = lake.written_objects(scan, ["date", "ticker"]).join(keys, ["date", "ticker"], "left_semi")
+        lake.write_manifest(objects, f"{output}/manifest", run_at, period)
+    return rows
+
+
+def upserted_layer(spark: SparkSession, current: DataFrame, output: str) -> DataFrame:
+    """The raw layer after the upsert: landed rows (origin 'batch') and the stored rows they don't replace ('layer')."""
+    stored_rows = current.select(*RAW_COLUMNS, F.to_date("data").alias("trading_day"), F.lit("layer").alias("origin"))
+    if not path_exists(spark, f"{output}/raw"):
+        return stored_rows
+    landed = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").select(
+        *RAW_COLUMNS, F.col("date").alias("trading_day"), F.lit("batch").alias("origin"))
+    replaced = landed.select("ticker", "trading_day").distinct()
+    return landed.unionByName(stored_rows.join(replaced, ["ticker", "trading_day"], "left_anti"))
+
+
+def upsert_raw_ticker_days(spark: SparkSession, root: str, period: str = defaults.PERIOD,
+                           as_of: dt.date = defaults.AS_OF_DAY, output: str | None = None) -> DataFrame:
+    """Land the vendor's bars of a trailing period; return the raw layer with each row's origin."""
+    t = Tables(spark, root)
+    output = output or new_work_dir(spark, "upsert")
+    land_ticker_days(spark, vendor_batch(t.vendor_history, t.instruments, period, as_of), output, defaults.AS_OF, period)
+    return upserted_layer(spark, current_landings(t.landed_quotes), output)
+
+
+@dataclasses.dataclass
+class DailyReport:
+    rows_landed: int
+    refined: RefineReport
+
+
+def run_daily_refresh(spark: SparkSession, root: str, output: str, period: str = defaults.PERIOD,
+                      as_of: dt.date = defaults.AS_OF_DAY, run_at: dt.datetime | None = None,
+                      table: str | None = REFINED_TABLE) -> DailyReport:
+    """Land the vendor's latest bars, refine the whole raw layer and publish it as ``table``.
+
+    A new or replaced day changes later averages and changes, so every day is refined again.
     """
-    days = [r[0] for r in keys.select("trading_day").distinct().collect()]
-    return spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_root).where(F.col("date").isin(days))
-
-
-def layer_with_origin(spark: SparkSession, raw_root: str, batch_keys: DataFrame) -> DataFrame:
-    """The raw layer with ``origin``: 'batch' for ticker-days the batch replaced, else 'layer'."""
-    flagged = batch_keys.select("ticker", "trading_day", F.lit("batch").alias("_origin"))
-    return read_raw_layer(spark, raw_root).join(flagged, ["ticker", "trading_day"], "left").select(
-        *RAW_COLUMNS, "trading_day", F.coalesce("_origin", F.lit("layer")).alias("origin"))
+    t = Tables(spark, root)
+    batch = vendor_batch(t.vendor_history, t.instruments, period, as_of)
+    landed = land_ticker_days(spark, batch, output, run_at or dt.datetime.now(dt.timezone.utc), period)
+    layer = upserted_layer(spark, current_landings(t.landed_quotes), output)
+    refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined", run_at, table)
+    return DailyReport(landed, refined)
+
+
+def daily_refresh(spark: SparkSession, root: str, period: str = defaults.PERIOD, as_of: dt.date = defaults.AS_OF_DAY,
+                  output: str | None = None) -> DataFrame:
+    """Run the daily refresh and return the published table."""
+    output = output or new_work_dir(spark, "daily-refresh")
+    logging.getLogger(__name__).info("%s", run_daily_refresh(spark, root, output, period, as_of))
+    return read_refined(spark, f"{output}/refined")

@@ -59,14 +59,13 @@ def scan_raw_layer(landed: DataFrame) -> DataFrame:
     )
 
 
-def backfill_rows(landed: DataFrame, clean_prices: bool = True, where=None) -> DataFrame:
+def backfill_rows(current: DataFrame, clean_prices: bool = True) -> DataFrame:
     """Current backfill rows in the unified raw schema (writer ``B``)."""
     prices = [nan_to_null(c).alias(c) if clean_prices else F.col(c) for c in PRICE_COLUMNS]
-    return current_landings(landed, where).select(
+    key = F.col("file_key") if "file_key" in current.columns else F.lit(None).cast("string").alias("file_key")
+    return current.select(
         "ticker", truncate_to_millis("data").alias("data"), *prices, "volume",
-        F.lit(None).cast("string").alias("simbolo"), F.lit(WRITER_BACKFILL).alias("writer"),
-        "file_key",
-    )
+        F.lit(None).cast("string").alias("simbolo"), F.lit(WRITER_BACKFILL).alias("writer"), key)
 
 
 def extract_rows(extract: DataFrame, clean_prices: bool = True) -> DataFrame:
@@ -102,8 +101,12 @@ def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
     where = landed_bound if (first_day is not None or end_day is not None) else None
     if landed_where is not None:
         where = landed_where if where is None else where & landed_where
-    stacked = backfill_rows(landed, clean_prices, where).unionByName(
-        extract_rows(extract, clean_prices))
+    return stack_writers(current_landings(landed, where), extract, clean_prices)
+
+
+def stack_writers(current: DataFrame, extract: DataFrame, clean_prices: bool = True) -> DataFrame:
+    """Current backfill rows and extractor rows in one schema, with the trading day."""
+    stacked = backfill_rows(current, clean_prices).unionByName(extract_rows(extract, clean_prices))
     return stacked.withColumn("trading_day", F.to_date("data"))
 
 

@@ -90,9 +90,10 @@ def test_compat_parquet_is_int96_and_keeps_wall_clock(spark):
 
 
 def test_compression_report_sizes(spark):
-    rows = spark.createDataFrame([("A", 1, 2), ("A", 10, 20), ("B", 3, 4)], "ticker string, x int, y int")
-    stored = spark.createDataFrame([("A", 100), ("A", 50), ("B", 7)], "ticker string, length long")
-    out = {r.ticker: r for r in compression_report(rows, stored, ["ticker", "x", "y"]).collect()}
+    rows = spark.createDataFrame([("k1", "A", 1, 2), ("k2", "A", 10, 20), ("k3", "B", 3, 4), ("unlisted", "B", 5, 6)],
+                                 "file_key string, ticker string, x int, y int")
+    objects = spark.createDataFrame([("k1", 100), ("k2", 50), ("k3", 7)], "file_key string, length long")
+    out = {r.ticker: r for r in compression_report(rows, objects, ["ticker", "x", "y"]).collect()}
     header = len("ticker,x,y") + 1
     assert out["A"].csv_bytes == header + len("A,1,2\n") + len("A,10,20\n")
     assert out["A"].parquet_bytes == 150 and out["A"].objects == 2
