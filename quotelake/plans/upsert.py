@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quotelake.operators import filters
 from quotelake.plans import defaults
-from quotelake.plans.refine import REFINED_TABLE, RefineReport, read_refined, refine_layer
+from quotelake.plans.refine import REFINED_TABLE, RefineReport, folder_text, read_refined, refine_layer
 from quotelake.session import new_work_dir, path_exists
 from quotelake.sinks import lake
 from quotelake.sources.raw_layer import current_landings, stack_writers
@@ -68,7 +68,7 @@ def upserted_layer(spark: SparkSession, current: DataFrame, output: str) -> Data
     stored_rows = current.select(*RAW_COLUMNS, F.to_date("data").alias("trading_day"), F.lit("layer").alias("origin"))
     if not path_exists(spark, f"{output}/raw"):
         return stored_rows
-    landed = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").select(
+    landed = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").withColumn("ticker", folder_text("ticker")).select(
         *RAW_COLUMNS, F.col("date").alias("trading_day"), F.lit("batch").alias("origin"))
     replaced = landed.select("ticker", "trading_day").distinct()
     return landed.unionByName(stored_rows.join(replaced, ["ticker", "trading_day"], "left_anti"))

@@ -271,3 +271,11 @@ def test_csv_load_is_strict_and_keeps_symbols(spark):
     assert all(got[s].status == "SUCCESS" and got[s].landed == 1 and got[s].first_day == dt.date(2024, 3, 4) for s in symbols)
     assert all((got[b].status, got[b].bars, got[b].failed_bars, got[b].landed) == ("FAILED", 2, 1, 0) for b in bad)
     assert spark.read.parquet(f"{out}/bars").count() == len(symbols) and spark.read.parquet(f"{out}/failed").count() == len(bad)
+
+
+def test_empty_ticker_stays_text(spark):
+    raw = spark.createDataFrame([("", dt.datetime(2024, 3, 4), 1.0, 1.0, 1.0, 1.0, 5), ("007", dt.datetime(2024, 3, 4), 2.0, 2.0, 2.0, 2.0, 5)],
+                                "ticker string, data timestamp_ntz, abertura double, maxima double, minima double, fechamento double, volume long")
+    out = os.path.join(scratch(), "refined")
+    refine.refine_layer(spark, raw.withColumn("trading_day", F.to_date("data")), out, table=None)
+    assert sorted(r.ticker for r in refine.read_refined(spark, out).collect()) == ["", "007"]
