@@ -36,16 +36,18 @@ def landings(landed: DataFrame) -> DataFrame:
     return landed.groupBy("file_key", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def current_landings(landed: DataFrame, where=None) -> DataFrame:
+def current_landings(landed: DataFrame, where=None, all_landings: DataFrame | None = None) -> DataFrame:
     """Rows of the latest landing of each object key; older landings were overwritten.
 
     Only keys landed more than once matter. One aggregate over the key and landing
     time finds them; they are written to the shared work folder, so that Spark knows their
     size when it plans the join with the raw rows. ``where`` restricts the
-    rows returned, never the choice of the latest landing.
+    rows returned, never the choice of the latest landing. If ``landed`` holds only some of
+    the raw rows, ``all_landings`` gives the key and time of every landing.
     """
     rows = landed if where is None else landed.where(where)
-    rewritten = (landed.groupBy("file_key").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_latest"))
+    rewritten = ((landed if all_landings is None else all_landings).groupBy("file_key")
+                 .agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_latest"))
                  .where("_first < _latest").select("file_key", "_latest"))
     return (rows.join(stored(rewritten, "rewritten-keys"), "file_key", "left")
             .where(F.col("_latest").isNull() | (F.col("landed_at") == F.col("_latest"))).drop("_latest"))
@@ -78,8 +80,7 @@ def extract_rows(extract: DataFrame, clean_prices: bool = True) -> DataFrame:
 
 
 def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
-              first_day: dt.date | None = None, end_day: dt.date | None = None,
-              landed_where=None) -> DataFrame:
+              first_day: dt.date | None = None, end_day: dt.date | None = None) -> DataFrame:
     """Both writers stacked by name on the exchange wall clock, with the trading day.
 
     Repeats are kept and nothing is deduplicated across writers: a ticker-day
@@ -88,8 +89,6 @@ def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
     ``first_day`` and ``end_day`` (exclusive) bound the trading days read. They
     are stated on each writer's stored time column, so Parquet row groups outside
     the range are skipped at the scan; the exact day filter is the caller's.
-    ``landed_where`` restricts the backfill rows kept, after the latest landing
-    of each key is chosen over all of them.
     """
     landed_bound = F.lit(True)
     if first_day is not None:
@@ -99,8 +98,6 @@ def unify_raw(landed: DataFrame, extract: DataFrame, clean_prices: bool = True,
         landed_bound = landed_bound & (F.col("data") < wall_clock_literal(_midnight(end_day)))
         extract = extract.where(F.col("data") < instant_literal(_exchange_midnight(end_day)))
     where = landed_bound if (first_day is not None or end_day is not None) else None
-    if landed_where is not None:
-        where = landed_where if where is None else where & landed_where
     return stack_writers(current_landings(landed, where), extract, clean_prices)
 
 
