@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)

@@ -122,11 +122,10 @@ class PieceEncoder:
             raw = data.tobytes()
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
             ids, counts = self.encode([raw[s:e].decode("utf-8", "replace") for s, e in spans])
-            self.keys = np.concatenate([self.keys, keys[new]])
-            order = np.argsort(self.keys, kind="stable")
-            self.keys = self.keys[order]
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
-            self.counts = np.concatenate([self.counts, counts])[order]
+            begins = len(self.ids) + np.cumsum(counts) - counts
+            self.keys, self.starts, self.counts = (
+                np.insert(known, at[new], more) for known, more in
+                ((self.keys, keys[new]), (self.starts, begins), (self.counts, counts)))
             self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.keys, keys)
         return at[inverse]
