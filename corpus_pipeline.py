@@ -34,12 +34,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     found = secret_scan.scan(docs, "doc_id", "text", new_work_dir(spark, "secret-ledger"))
     found = stored(found.where(F.size("spans") > 0).dropDuplicates(["blob"]).select(
         F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "secrets")
-    # Joined by content, so that rows with equal or missing ids get their own text's spans.
-    held = F.col("_spans").isNotNull()
-    return (docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(found, "_blob", "left")
-            .withColumn("text", F.when(held, secret_scan.masked(F.col("text"), F.col("_spans"), MASK)).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(held, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    # Joined by content, so that rows with equal or missing ids get their own text's spans. Most texts
+    # match no rule and skip the join, which saves shuffling them.
+    suspect, held = secret_scan.may_hold_secrets(F.col("text")), F.col("_spans").isNotNull()
+    joined = (docs.where(suspect).withColumn("_blob", F.sha2("text", 256)).join(found, "_blob", "left")
+              .withColumn("text", F.when(held, secret_scan.masked(F.col("text"), F.col("_spans"), MASK)).otherwise(F.col("text")))
+              .withColumn("n_chars", F.when(held, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+              .select(docs.columns))
+    return joined.unionByName(docs.where(~suspect))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,6 +82,13 @@ def scan(files: DataFrame, path: str, text: str, ledger: str) -> DataFrame:
             .select("path", "blob", F.coalesce("spans", F.array().cast(FINDINGS)).alias("spans")))
 
 
+def may_hold_secrets(text: Column) -> Column:
+    """Whether any rule's pattern occurs in ``text``, whatever its length. Without one a text has no findings; NULL has none."""
+    # Java's (?i) is ASCII-only by itself and knows no flag for it.
+    found = [text.rlike(pattern.replace("(?ai:", "(?i:")) for _, pattern, _, _ in RULES]
+    return F.coalesce(reduce(Column.__or__, found), F.lit(False))
+
+
 def masked(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with every span replaced by ``mask``; spans that overlap become one mask."""
     part = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
