@@ -4,6 +4,10 @@ A sketch holds, for each of several hash functions, the few least of a text's
 word five-grams in the order in which the text has them. Repeated five-grams
 are told apart by their occurrence number. Texts that share an entry are
 candidates; an alignment of their five-grams within a band decides.
+
+Short texts have too few five-grams for this to be reliable. They are also
+candidates if they share one of their rarest five-grams, of which each has so many
+that no near copy is missed.
 """
 
 from __future__ import annotations
@@ -26,19 +30,25 @@ from quotelake.llm.work_tables import stored
 #: Words in a shingle, and the similarity from which two texts are near copies.
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Sketch entries, and five-grams in each. Two texts at the threshold share an entry
-#: with probability 1 - (1 - 0.8**6)**20 = 0.998; at similarity 0.5 with 0.27.
+#: Sketch entries, and five-grams in each. Two long texts at the threshold share an entry
+#: with probability 1 - (1 - 0.8**6)**20 = 0.998; at similarity 0.5 with 0.27. The six are
+#: drawn without replacement, which makes it 0.996 for texts just above SHORT.
 ENTRIES = 20
 KEPT_IN_ORDER = 6
 ENTRY_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ENTRIES, dtype=np.uint64) | np.uint64(1)
+#: Most five-grams of a short text, and the place of the entries that only short texts have.
+SHORT = 60
+RARE_PLACE = ENTRIES
 #: One-bit sketch for candidates whose entries say too little: bits, and most that may differ.
 #: At the threshold 51 of 512 differ on average, with a deviation of 7.
 BITS = 512
 MOST_DIFFERING = 72
+#: The same for two short texts: seven deviations, so that none is lost.
+MOST_DIFFERING_SHORT = 100
 BIT_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BITS, dtype=np.uint64) | np.uint64(1)
 
 SKETCH = StructType([StructField("shingles", IntegerType()), StructField("content", BinaryType()),
-                     StructField("entries", ArrayType(LongType()))])
+                     StructField("entries", ArrayType(LongType())), StructField("few", ArrayType(LongType()))])
 GRAMS = StructType([StructField("grams", BinaryType()), StructField("bits", ArrayType(LongType()))])
 
 
@@ -101,8 +111,9 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.StructArray.from_arrays([
                 pa.array([len(g) for g in block], pa.int32()),
                 pa.array([hashlib.blake2b(g.tobytes(), digest_size=16).digest() for g in block], pa.binary()),
-                pa.array([entries(g) if len(g) else [] for g in block], pa.list_(pa.int64()))],
-                names=["shingles", "content", "entries"])
+                pa.array([entries(g) if len(g) else [] for g in block], pa.list_(pa.int64())),
+                pa.array([g.view(np.int64) if 0 < len(g) <= SHORT else None for g in block], pa.list_(pa.int64()))],
+                names=["shingles", "content", "entries", "few"])
 
 
 @F.arrow_udf(GRAMS)
@@ -153,6 +164,23 @@ def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similarity("first", "second") >= SIMILARITY).select("a", "b")
 
 
+def rare_entries(texts: DataFrame) -> DataFrame:
+    """Entries of short texts (``id``, ``shingles``, ``few``): each one's rarest five-grams.
+
+    A near copy lacks at most a fifth of a text's five-grams. So if both texts list one
+    more than that, in an order common to all texts, they have a listed one in common.
+    Taking the rarest first keeps phrases that many texts have out of the lists.
+    Five-grams of a single text count as listed but link nothing.
+    """
+    grams = stored(texts.where("few is not null").select("id", "shingles", F.explode("few").alias("entry")), "short-texts")
+    found = stored(grams.groupBy("entry").agg(F.count("*").alias("texts")).where("texts > 1"), "repeated-grams")
+    listed = F.floor((1 - SIMILARITY) * F.col("shingles") + 1e-9).cast("int") + 1
+    single = F.col("shingles") - F.size("ranked")
+    return (grams.join(found, "entry").groupBy("id", "shingles").agg(F.array_sort(F.collect_list(F.struct("texts", "entry"))).alias("ranked"))
+            .select("id", "shingles", F.lit(RARE_PLACE).alias("place"),
+                    F.explode(F.slice("ranked", 1, F.greatest(listed - single, F.lit(0)))["entry"]).alias("entry")))
+
+
 def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     """``text_id``, ``class_id`` and ``kept`` of every row.
 
@@ -171,8 +199,9 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     members = stored(rows.select("id", "content", "shingles").join(contents, "content", "left")
                      .select("id", F.when(F.col("shingles") > 0, F.col("first_id")).otherwise(F.col("id")).alias("first_id")), "members")
 
-    entry = (rows.join(contents.select("content", F.col("first_id").alias("id")), ["content", "id"], "left_semi")
-             .dropDuplicates(["id"]).select("id", "shingles", F.posexplode("entries").alias("place", "entry")))
+    once = rows.join(contents.select("content", F.col("first_id").alias("id")), ["content", "id"], "left_semi").dropDuplicates(["id"])
+    entry = once.select("id", "shingles", F.posexplode("entries").alias("place", "entry")).unionByName(
+        stored(rare_entries(once), "rare-entries"))
     sizes = entry.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(entry.join(stored(sizes, "entry-sizes"), "entry"), "shared-entries")
     scores = stored(shared.groupBy("id").agg(F.sum("size").alias("score")), "scores")
@@ -195,14 +224,15 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     placed = stored(placed.join(mixed_entries, "entry").join(sketches, "id"), "mixed-entries")
     x, y = placed.alias("x"), placed.alias("y")
     differing = sum((F.bit_count(F.col("x.bits")[at].bitwiseXOR(F.col("y.bits")[at])) for at in range(BITS // 64)), F.lit(0))
-    # Two texts that share several entries meet in the first one only.
+    # Two texts that share several entries meet in the first one only, except for those of rare five-grams.
     met_before = F.lit(False)
-    for place in range(ENTRIES - 1):
+    for place in range(ENTRIES):
         met_before = met_before | ((F.col("x.place") > place) & (F.col("x.entries")[place] == F.col("y.entries")[place]))
+    short = F.greatest("x.shingles", "y.shingles") <= SHORT
     rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.id") < F.col("y.id"))
                    & (F.col("x.component") != F.col("y.component")) & alike(F.col("x.shingles"), F.col("y.shingles"))
-                   & (differing <= MOST_DIFFERING) & ~met_before)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+                   & (differing <= F.when(short, MOST_DIFFERING_SHORT).otherwise(MOST_DIFFERING)) & ~met_before)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     more = stored(verified(rest, grams), "further-links")
     classes = stored(components(links.union(more)), "classes")
     return (members.join(classes, F.col("first_id") == F.col("node"), "left")

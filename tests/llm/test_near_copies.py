@@ -81,6 +81,25 @@ def test_near_copies_equal_an_all_pairs_search(spark, texts):
     assert wanted[swapped] == swapped
 
 
+def test_near_copies_among_short_texts(spark):
+    """Pairs at or just above the threshold, made up for the test: words are added or replaced at the ends."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    pairs = []
+    for size, dropped, other_size in [(8, 0, 9), (9, 0, 10), (13, 1, 13), (31, 3, 31)] * 60:
+        words = [word() for _ in range(dropped + other_size)]
+        pairs.append((words[:size], words[dropped:]))
+    # One phrase in many texts that are no near copies.
+    phrase = [word() for _ in range(7)]
+    alone = [phrase + [word() for _ in range(3)] for _ in range(200)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([w for pair in pairs for w in pair] + alone)]
+    classes = {r.doc: r.class_id for r in order_minhash.near_copies(spark.createDataFrame(rows, "doc long, body string"), "doc", "body").collect()}
+    sets = {i: set(grams(t)) for i, t in rows}
+    near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert all(near(a, a + 1) for a in range(0, 2 * len(pairs), 2))
+    assert classes == {i: i - i % 2 if i < 2 * len(pairs) else i for i, _ in rows}
+
+
 def test_near_copies_of_nothing_and_of_repeated_rows(spark):
     schema = "doc long, body string"
     assert order_minhash.near_copies(spark.createDataFrame([], schema), "doc", "body").count() == 0
