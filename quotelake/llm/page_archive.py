@@ -10,7 +10,7 @@ from quotelake.llm.work_tables import stored
 
 #: Payloads below this size are stored every time; a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
-HEADER_COLUMNS = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+LISTED_COLUMNS = "record_id string, record_type string, refers_to string, payload_digest string, payload binary"
 PAGE_URN = "urn:page:"
 DIGEST_LABEL = "sha256:"
 
@@ -45,10 +45,21 @@ def archive_pages(pages: DataFrame, page_id: str, url: str, html: str, folder: s
 
 
 def archived_pages(spark, folder: str) -> DataFrame:
-    """What the archives' headers say of every page; payloads are passed over."""
+    """Every page in the archives, with the size and digest of its payload as it is stored.
+
+    A revisit has those of the response it refers to, or NULL if that is missing.
+    """
     register(spark)
-    records = spark.read.format("warc").schema(HEADER_COLUMNS).load(folder)
-    return records.select(
-        page_of(F.col("record_id")).alias("page_id"), "payload_bytes",
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+    records = spark.read.format("warc").schema(LISTED_COLUMNS).load(folder)
+    records = stored(records.select(
+        "record_id", "record_type", "refers_to", F.col("payload_digest").alias("label"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")), "archived-payloads")
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
+    # Responses of one page id can differ; the digest in the header tells which is meant.
+    sources = (responses.groupBy(F.col("record_id").alias("refers_to"), "label")
+               .agg(F.min(F.struct("payload_bytes", "payload_digest")).alias("source")))
+    revisits = revisits.drop("payload_bytes", "payload_digest").join(sources, ["refers_to", "label"], "left").select(
+        "record_id", "record_type", "refers_to", "label", "source.*")
+    return responses.unionByName(revisits).select(
+        page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of(F.col("refers_to")).alias("refers_to"))
