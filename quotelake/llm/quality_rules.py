@@ -140,7 +140,7 @@ def learn_rules(examples: DataFrame, bad: str, features: list[str], most_rules:
     # Bins keep the steps small: rows that fall between the same thresholds are counted together.
     bins = rows.select("bad", (F.pmod(F.xxhash64(*features), F.lit(3)) == 0).alias("aside"),
                        *[bin_of(F.col(f), cuts[f]).alias(f) for f in features])
-    left = stored(bins.groupBy(*bins.columns).agg(F.count("*").alias("n")).coalesce(1), "quality-bins")
+    left = stored(bins.groupBy(*bins.columns).agg(F.count("*").alias("n")), "quality-bins")
     totals = (F.coalesce(F.sum(F.col("n") * F.col("bad")), F.lit(0)).alias("bad"),
               F.coalesce(F.sum(F.col("n") * (1 - F.col("bad"))), F.lit(0)).alias("good"))
 
