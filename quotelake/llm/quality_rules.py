@@ -48,27 +48,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more, the first one included.
 
-    Each window becomes a number: its hash above, its position in the lowest bits.
-    Sorted, equal windows are neighbours.
+    Each window becomes its hash and position. Sorted, equal windows are neighbours.
     """
-    size = F.size(words)
-    bits = F.length(F.bin(size.cast("long")))
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+    windows = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda word, at: F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at")))
 
-    def count(low: Column) -> Column:
-        windows = F.transform(
-            F.slice(words, 1, F.greatest(size - 2, F.lit(0))),
-            lambda word, at: F.xxhash64(word, words[at + 1], words[at + 2]).bitwiseAND(F.bitwise_not(low)).bitwiseOR(at.cast("long")))
+    def covered(ordered: Column) -> Column:
+        same = lambda x, other: F.get(ordered, other)["hash"] == x["hash"]
+        twice = F.filter(ordered, lambda x, at: same(x, at + 1) | same(x, at - 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
 
-        def covered(ordered: Column) -> Column:
-            same = lambda x, other: F.get(ordered, other).bitwiseOR(low) == x.bitwiseOR(low)
-            twice = F.filter(ordered, lambda x, at: same(x, at + 1) | same(x, at - 1))
-            spots = F.transform(twice, lambda x: x.bitwiseAND(low))
-            return F.size(F.array_distinct(F.flatten(F.transform(spots, lambda p: F.array(p, p + 1, p + 2)))))
-
-        return let(F.sort_array(windows), covered)
-
-    return let(low, count)
+    return let(F.sort_array(windows), covered)
 
 
 def text_statistics(texts: DataFrame, text: str) -> DataFrame:
