@@ -43,13 +43,21 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.nd
 
 
 def draw(random: np.random.Generator, good: int, bad: int, rows: int) -> int:
-    """A hypergeometric draw; above the generator's limit of 1e9, its normal approximation, kept within bounds."""
-    if good + bad < 1_000_000_000:
-        return int(random.hypergeometric(good, bad, rows))
+    """A hypergeometric draw of any size: how many of ``rows`` rows taken are good.
+
+    Inverts the distribution. Neighbouring probabilities have a simple ratio, so all follow
+    from the most likely number's. Those left out are too small to count in double precision.
+    """
     total = good + bad
-    mean, share = rows * good / total, good / total
-    spread = (rows * share * (1 - share) * (total - rows) / max(1, total - 1)) ** 0.5
-    return int(min(max(round(random.normal(mean, spread)), rows - bad, 0), good, rows))
+    likeliest = (good + 1) * (rows + 1) // (total + 2)
+    spread = (rows * (good / total) * (bad / total) * (total - rows) / max(1, total - 1)) ** 0.5
+    reach = int(12 * spread) + 60
+    low, high = max(0, rows - bad, likeliest - reach), min(good, rows, likeliest + reach)
+    up, down = np.arange(likeliest, high, dtype=float), np.arange(likeliest, low, -1, dtype=float)
+    above = np.cumprod((good - up) * (rows - up) / ((up + 1) * (bad - rows + up + 1)))
+    below = np.cumprod(down * (bad - rows + down) / ((good - down + 1) * (rows - down + 1)))
+    sums = np.cumsum(np.concatenate([below[::-1], [1.0], above]))
+    return low + int(np.searchsorted(sums, random.random() * sums[-1]))
 
 
 def deal(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
