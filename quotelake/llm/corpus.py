@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import binary_codes, bpe_codec, order_minhash, packing, page_archive, quality_rules
+from quotelake.llm import binary_codes, bpe_codec, collocations, common_lines, order_minhash, packing, page_archive, quality_rules
 from quotelake.llm import secret_scan, sharding, token_counts, url_filter
 from quotelake.llm.token_units import library_encoder
 from quotelake.llm.work_tables import with_small_batches
@@ -117,3 +117,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.count_tokens(table(spark, folder, "documents"), "doc_id", "text", "json", tokenizer_file(),
                                        new_work_dir(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"), "lang", "text")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines found and dropped in every document, and the digest of the text that is left."""
+    return common_lines.drop_common_lines(table(spark, folder, "documents"), "doc_id", "text").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
