@@ -11,15 +11,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.byte_spans import text_blocks, word_spans
+from quotelake.llm.byte_spans import mixed, span_hashes, text_blocks, word_spans
 from quotelake.llm.phrase_index import PhraseIndex
-from quotelake.llm.work_tables import stored
+from quotelake.session import stored
 
 #: Texts of about this many bytes are indexed together, which bounds a task's memory.
 SHARD_BYTES = 4 << 20
+#: Texts of about this many bytes make the phrases of one bucket, whose counts are summed together.
+BUCKET_BYTES = 8 << 20
 #: Bytes that end a passage; phrases don't cross them.
 PASSAGE_ENDS = np.zeros(256, bool)
 PASSAGE_ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -41,9 +44,10 @@ def shards(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def indexed(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, depth: int):
-    """Phrases of a shard: for each length, the group numbers, the phrases and their counts.
+    """Phrases of a shard: for each length, the group numbers, the phrases with a final line feed, their counts and hashes.
 
-    ``groups`` has a number for each text; equal words of different groups count as different.
+    ``groups`` has a number for each text; equal words of different groups count as different. An
+    empty phrase comes first and counts the words of each group.
     """
     ends_passage = np.cumsum(PASSAGE_ENDS[data])
     data = np.where(PASSAGE_ENDS[data], np.uint8(32), LOWER[data])
@@ -56,34 +60,81 @@ def indexed(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, depth: in
     text_of = np.repeat(np.arange(len(groups)), np.diff(firsts))
     known, numbers = np.unique(groups[text_of] * len(words.dictionary) + words.indices.to_numpy(), return_inverse=True)
     group, word = np.divmod(known, len(words.dictionary))
+    _, at, letters = words.dictionary.buffers()
+    at = np.frombuffer(at, np.int32)[:len(words.dictionary) + 1]
+    hashes = span_hashes(np.frombuffer(letters, np.uint8), at[:-1], at[1:])[word]
+
+    totals = np.bincount(groups[text_of])
+    of = np.flatnonzero(totals)
+    yield of, pa.array(["\n"] * len(of)), totals[of], np.zeros(len(of), np.uint64)
     breaks = np.flatnonzero((np.diff(text_of) > 0) | (np.diff(ends_passage[starts]) > 0)) + 1
     for found in PhraseIndex(np.insert(numbers + 1, breaks, 0), depth).phrases():
-        columns = [words.dictionary.take(pa.array(word[column - 1])) for column in found.words.T]
-        phrases = pc.binary_join_element_wise(*columns, " ") if len(columns) > 1 else columns[0]
-        yield group[found.words[:, 0] - 1], phrases, found.count
+        columns = found.words.T - 1
+        phrases = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(word[column])) for column in columns], " ")
+        combined = np.zeros(len(found.count), np.uint64)
+        for column in columns:
+            combined = mixed(combined + hashes[column])
+        yield group[columns[0]], pc.binary_join_element_wise(phrases, "", "\n"), found.count, combined
+
 
+def packed_counts(parts: list, buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """The phrases of a shard in one block for each group and bucket: group number, bucket, phrases, content.
 
-def phrase_counts(texts: DataFrame, group: str, text: str, depth: int) -> DataFrame:
-    """``group``, ``phrase`` and ``n`` of every phrase of up to ``depth`` words, words joined by a space.
+    A bucket holds the same phrases in every shard. A block is compressed: all counts, then all phrases.
+    """
+    group, hashes, count = (np.concatenate([part[i] for part in parts]) for i in (0, 3, 2))
+    place = group * buckets + (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    place, count = place[order], count[order].astype("<u4")
+    phrases = pa.chunked_array([part[1].cast(pa.large_string()) for part in parts]).combine_chunks().take(pa.array(order))
+    _, at, letters = phrases.buffers()
+    at, letters = np.frombuffer(at, np.int64)[:len(order) + 1], np.frombuffer(letters, np.uint8)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1, [len(place)]])
+    for start, end in zip(edges[:-1], edges[1:]):
+        content = count[start:end].tobytes() + letters[at[start]:at[end]].tobytes()
+        yield *divmod(int(place[start]), buckets), int(end - start), zstandard.compress(content, 1)
+
+
+def phrase_counts(texts: DataFrame, group: str, text: str, depth: int, least: int = 1) -> DataFrame:
+    """``group``, ``phrase`` and ``n`` of every phrase of up to ``depth`` words that occurs ``least`` times, words joined by a space.
 
     A row with an empty phrase counts the group's words. A-Z are lower-cased; words end at spaces and
     tabs, passages at ``.,;:!?`` and line ends. NULL texts are empty. ``group`` is a text column without NULLs.
+
+    Most phrases of a shard occur once, so rows of single phrases would cost far more than their content. Shards
+    hand on blocks instead, in as many buckets as the size of all texts calls for.
     """
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("group", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+    texts = texts.select(F.col(group).alias("group"), F.col(text).alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = size // BUCKET_BYTES + 1
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("group").dictionary_encode()
             numbers = names.indices.to_numpy().astype(np.int64)
             for data, offsets, rows in shards(batch.column("text")):
-                for length, (of, phrases, n) in enumerate(indexed(data, offsets, numbers[rows], depth)):
-                    if not length:
-                        totals = np.bincount(of, n)
-                        yield pa.record_batch([names.dictionary.take(pa.array(np.flatnonzero(totals))), pa.array([""] * np.count_nonzero(totals)),
-                                               pa.array(totals[totals > 0].astype(np.int64))], schema=schema)
-                    yield pa.record_batch([names.dictionary.take(pa.array(of)), phrases, pa.array(n)], schema=schema)
-
-    parts = texts.select(F.col(group).alias("group"), F.col(text).alias("text")).mapInArrow(listed, "group string, phrase string, n long")
-    return parts.groupBy("group", "phrase").agg(F.sum("n").alias("n"))
+                parts = list(indexed(data, offsets, numbers[rows], depth))
+                if parts:
+                    of, bucket, phrases, block = zip(*packed_counts(parts, buckets))
+                    yield pa.record_batch({"group": names.dictionary.take(pa.array(of)), "bucket": pa.array(bucket, pa.int64()),
+                                           "phrases": pa.array(phrases, pa.int64()), "block": pa.array(block, pa.binary())})
+
+    def summed(key: tuple, table: pa.Table) -> pa.Table:
+        counts, phrases = [], []
+        for n, block in zip(table["phrases"].to_pylist(), table["block"]):
+            content = zstandard.decompress(block.as_buffer())
+            counts.append(np.frombuffer(content, "<u4", n))
+            phrases.append(np.frombuffer(content, np.uint8, offset=4 * n))
+        letters = np.concatenate(phrases)
+        ends = np.concatenate([[0], np.flatnonzero(letters == 10) + 1])
+        column = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+        total = pa.table({"phrase": column, "n": np.concatenate(counts).astype(np.int64)}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        total = total.filter(pc.or_(pc.greater_equal(total["n_sum"], least), pc.equal(total["phrase"], "\n")))
+        return pa.table({"group": pa.array([key[0].as_py()] * len(total), pa.string()),
+                         "phrase": pc.utf8_rtrim(total["phrase"], "\n").cast(pa.string()), "n": total["n_sum"]})
+
+    return (texts.mapInArrow(blocks, "group string, bucket long, phrases long, block binary")
+            .groupBy("group", "bucket").applyInArrow(summed, "group string, phrase string, n long"))
 
 
 def words_between(phrase: Column | str, first: int | Column, count: int | Column) -> Column:
@@ -102,7 +153,7 @@ def collocations(texts: DataFrame, group: str, text: str, most_words: int = 3, l
     ``n`` counts the group's words. Rows of a NULL group form the group ``und``.
     """
     named = texts.select(F.coalesce(F.col(group), F.lit("und")).alias("group"), F.col(text).alias("text"))
-    counts = stored(phrase_counts(named, "group", "text", most_words).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+    counts = stored(phrase_counts(named, "group", "text", most_words, least), "phrases")
     size = F.size(F.split("phrase", " "))
     candidates = counts.withColumn("words", size).where("words > 1").withColumnRenamed("n", "a")
 
