@@ -115,3 +115,8 @@ def utc_text(instant, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def iso_day(day) -> Column:
     return F.date_format(col_of(day), "yyyy-MM-dd")
+
+
+def month_number(day) -> Column:
+    """Year and month of a day as one number that sorts by time: 202403 for March 2024."""
+    return F.year(col_of(day)) * 100 + F.month(col_of(day))

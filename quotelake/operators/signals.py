@@ -52,3 +52,34 @@ def ticker_risk(bars: DataFrame, index: str) -> DataFrame:
         F.max(F.when(F.col("peak") > 0, (F.col("peak") - F.col("price")) / F.col("peak") * 100)).alias("max_drawdown_pct"),
         F.count_if(common).alias("common_days"),
         F.try_divide(F.covar_samp("change", "index_change"), index_variance).alias("beta"))
+
+
+def crossover_backtest(bars: DataFrame, signals: DataFrame) -> DataFrame:
+    """Per ticker with ``signals``: growth from holding the share only after upward crossings, and from holding it all along.
+
+    A signal acts from the next session on; both count from the session after the first signal. A session's growth is its mean
+    close over the latest earlier one; prices that are missing or not above 0 are skipped.
+    """
+    earlier = Window.partitionBy("ticker").orderBy("data_negociacao").rowsBetween(Window.unboundedPreceding, -1)
+    price = F.when(F.col("preco_medio_ajustado") > 0, F.col("preco_medio_ajustado"))
+    days = bars.select("ticker", "data_negociacao", price.alias("price")).join(
+        signals.select("ticker", "data_negociacao", "direction"), ["ticker", "data_negociacao"], "left")
+    days = days.select("ticker", "direction", F.last("direction", ignorenulls=True).over(earlier).alias("standing"),
+                       F.coalesce(F.col("price") / F.last("price", ignorenulls=True).over(earlier), F.lit(1.0)).alias("growth"))
+    counted, invested = F.col("standing").isNotNull(), F.col("standing") == "up"
+    grown = lambda when: F.coalesce(F.product(F.when(when, F.col("growth"))), F.lit(1.0))
+    return days.groupBy("ticker").agg(
+        F.count("direction").alias("signals"), F.count_if(counted).alias("sessions"), F.count_if(invested).alias("invested_sessions"),
+        grown(invested).alias("strategy_growth"), grown(counted).alias("hold_growth")).where("signals > 0")
+
+
+def market_breadth(bars: DataFrame, index: str) -> DataFrame:
+    """Per trading day: tickers that rose, fell and stand above their long average, and the median change, beside the index's own."""
+    price, previous, average = (F.col(c) for c in ("preco_medio_ajustado", "preco_dia_anterior", "media_movel_21d"))
+    is_index = F.col("ticker") == F.lit(index)
+    above = lambda a, b: ~is_index & (a - b > SAME_AVERAGE * F.greatest(F.abs(a), F.abs(b)))
+    change = F.when(~is_index & price.isNotNull() & (previous != 0), F.col("variacao_diaria_pct"))
+    return bars.groupBy("data_negociacao").agg(
+        F.count_if(~is_index).alias("tickers"), F.count_if(above(price, previous)).alias("advancing"),
+        F.count_if(above(previous, price)).alias("declining"), F.count_if(above(price, average)).alias("above_average"),
+        F.median(change).alias("median_change_pct"), F.max(F.when(is_index, F.col("variacao_diaria_pct"))).alias("index_change_pct"))

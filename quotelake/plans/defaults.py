@@ -9,6 +9,8 @@ import datetime as dt
 
 # Instant the clock-dependent reports are evaluated at.
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Start of the stretch of landings whose changes are listed; it ends at AS_OF.
+CHANGES_SINCE = dt.datetime(2024, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Last trading day the period filters and jobs run up to (inclusive).
 AS_OF_DAY = dt.date(2024, 12, 31)
 # Trailing period of the ingest and backfill jobs.
@@ -21,6 +23,8 @@ INDEX = "QZIX"
 TOP_FILES = 10
 # Landing lag above which a landing counts as late, in days.
 LATE_THRESHOLD_DAYS = 2
+# Bucket that the arrival function watches.
+BUCKET = "quotes-lake-sandbox"
 # Monitoring defaults: the arrival function, the refinement log group.
 FUNCTION_NAME = "quotes-arrival-trigger"
 LOG_GROUP = "/jobs/quotes-refine/output"

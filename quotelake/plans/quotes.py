@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.keys import key_of
 from quotelake.operators import approx, coverage, filters, quality, signals
-from quotelake.operators.bars import daily_bars as roll_up_daily
+from quotelake.operators.bars import daily_bars as roll_up_daily, interval_bars as roll_up_intervals
 from quotelake.operators.indicators import add_indicators, refine
 from quotelake.plans import defaults
+from quotelake.session import stored
 from quotelake.sources import raw_layer
 from quotelake.sources.tables import Tables
 
@@ -19,7 +20,7 @@ from quotelake.sources.tables import Tables
 def raw_rows(spark: SparkSession, root: str, clean_prices: bool = True, **bounds) -> DataFrame:
     """Current rows of both raw writers on the exchange clock (see ``unify_raw``)."""
     t = Tables(spark, root)
-    return raw_layer.unify_raw(t.landed_quotes, t.extract_quotes, clean_prices, **bounds)
+    return raw_layer.unify_raw(t.landed_quotes, t.extract_quotes, clean_prices, index=t.stored_index(), **bounds)
 
 
 def bars(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +50,22 @@ def ticker_risk_report(spark: SparkSession, root: str, index: str = defaults.IND
     return signals.ticker_risk(add_indicators(bars(spark, root)), index)
 
 
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: what following its crossing averages would have earned, against holding the share."""
+    days = stored(add_indicators(bars(spark, root)), "indicators")
+    return signals.crossover_backtest(days, signals.trend_signals(days))
+
+
+def market_breadth(spark: SparkSession, root: str, index: str = defaults.INDEX) -> DataFrame:
+    """Per trading day: tickers rising, falling and above their long average, beside the index."""
+    return signals.market_breadth(add_indicators(bars(spark, root)), index)
+
+
+def interval_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars per ticker."""
+    return roll_up_intervals(stored(bars(spark, root), "daily-bars"))
+
+
 def refined_view(spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
     """The refined table as a lazy DataFrame, without writing it."""
     return refine(bars(spark, root), as_of)
@@ -106,7 +123,8 @@ def session_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """Backfill raw layer as it stands: the latest landing of each object key."""
-    return raw_layer.scan_raw_layer(Tables(spark, root).landed_quotes)
+    t = Tables(spark, root)
+    return raw_layer.scan_raw_layer(t.landed_quotes, t.stored_index())
 
 
 def unify_raw_schemas(spark: SparkSession, root: str) -> DataFrame:

@@ -11,41 +11,47 @@ D = T.DoubleType()
 L = T.LongType()
 TS = T.TimestampType()
 NTZ = T.TimestampNTZType()
+DAY = T.DateType()
+I = T.IntegerType()
+B = T.BooleanType()
 
 
-def _struct(*fields):
+def struct(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 # Raw layer of the backfill writer (naive wall-clock bar time), one row per
 # stored row, with the object key and the instant the object was written.
-LANDED_QUOTES = _struct(
+LANDED_QUOTES = struct(
     ("ticker", S), ("data", NTZ), ("abertura", D), ("maxima", D), ("minima", D),
     ("fechamento", D), ("volume", L), ("file_key", S), ("landed_at", TS),
 )
 
 # Raw layer of the extractor writer (zoned bar instant and vendor symbol).
-EXTRACT_QUOTES = _struct(
+EXTRACT_QUOTES = struct(
     ("data", TS), ("abertura", D), ("maxima", D), ("minima", D), ("fechamento", D),
     ("volume", L), ("ticker", S), ("simbolo", S), ("file_key", S),
 )
 
+# Index of the backfill raw layer: the current landing of every object key, and how often it landed.
+LANDING_INDEX = struct(("file_key", S), ("landed_at", TS), ("records", L), ("tickers", T.ArrayType(S)), ("first_bar", NTZ), ("last_bar", NTZ), ("landings", L))
+
 # Bars as the quote vendor returns them.
-VENDOR_HISTORY = _struct(
+VENDOR_HISTORY = struct(
     ("simbolo", S), ("bar_time", S), ("open_price", D), ("high_price", D),
     ("low_price", D), ("close_price", D), ("volume", L), ("dividends", D),
     ("stock_splits", D),
 )
 
-INSTRUMENTS = _struct(("ticker", S), ("simbolo", S), ("description", S))
+INSTRUMENTS = struct(("ticker", S), ("simbolo", S), ("description", S))
 
-FILE_MANIFEST = _struct(
+FILE_MANIFEST = struct(
     ("path", S), ("ticker", S), ("extraction_date", TS), ("records", L), ("period", S),
 )
 
-OBJECT_LISTING = _struct(("path", S), ("length", L), ("modificationTime", TS))
+OBJECT_LISTING = struct(("path", S), ("length", L), ("modificationTime", TS))
 
-ARRIVAL_NOTICES = _struct(("notice_id", L), ("received_at", TS), ("payload", S))
+ARRIVAL_NOTICES = struct(("notice_id", L), ("received_at", TS), ("payload", S))
 
 JOB_RUNS = T.StructType([
     T.StructField("run_id", S), T.StructField("job", S), T.StructField("state", S),
@@ -53,11 +59,11 @@ JOB_RUNS = T.StructType([
     T.StructField("error", S), T.StructField("arguments", T.MapType(S, S)),
 ])
 
-LOG_EVENTS = _struct(("log_group", S), ("stream", S), ("timestamp_ms", L), ("message", S))
+LOG_EVENTS = struct(("log_group", S), ("stream", S), ("timestamp_ms", L), ("message", S))
 
-INVOCATION_METRICS = _struct(("function_name", S), ("ts", TS), ("n", D))
+INVOCATION_METRICS = struct(("function_name", S), ("ts", TS), ("n", D))
 
-INGEST_RESULTS = _struct(
+INGEST_RESULTS = struct(
     ("batch_id", S), ("ticker", S), ("status", S), ("records", L), ("files", L),
     ("date_range", S), ("download_time", D), ("upload_time", D), ("error", S),
 )
@@ -73,7 +79,7 @@ ARRIVAL_EVENT = T.StructType([
 ])
 
 # Raw quotes after both writers are stacked on the exchange wall clock.
-UNIFIED_RAW = _struct(
+UNIFIED_RAW = struct(
     ("ticker", S), ("data", NTZ), ("abertura", D), ("maxima", D), ("minima", D),
     ("fechamento", D), ("volume", L), ("simbolo", S), ("writer", S), ("file_key", S),
     ("trading_day", T.DateType()),
@@ -96,6 +102,7 @@ REFINED_COLUMNS = [f.name for f in REFINED.fields]
 
 TABLES = {
     "landed_quotes": LANDED_QUOTES,
+    "landing_index": LANDING_INDEX,
     "extract_quotes": EXTRACT_QUOTES,
     "vendor_history": VENDOR_HISTORY,
     "instruments": INSTRUMENTS,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +69,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/quotelake/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch.get() or checkpoint_root(spark) + '/quotelake'}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_scratch: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+
+
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[None]:
+    """Work folders made inside this block lie in one folder, which is deleted when the block ends.
+
+    Frames that read them can't be used afterwards, so write a result elsewhere first.
+    """
+    folder = new_work_dir(spark, "scratch")
+    before = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(before)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
@@ -86,3 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.schemas import TABLES
+from quotelake.session import path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +25,10 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def stored_index(self) -> DataFrame | None:
+        """The landing index, if the folder has one; the stream that keeps it must have seen every landing."""
+        return self.landing_index if path_exists(self.spark, table_path(self.root, "landing_index")) else None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
