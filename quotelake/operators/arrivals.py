@@ -22,6 +22,9 @@ FAILED = 500
 STARTED = "Glue Job started successfully"
 NOT_STARTED = "Error starting Glue Job"
 
+# Follows the payload where it is checked; no payload holds it by chance.
+END_OF_PAYLOAD = "end of payload 6f0d3c1e-8f55-4c1b-9a53-2f4f9f1b7a60"
+
 RECEIPT_COLUMNS = ["notice_id", "record_index", "status_code", "bucket", "object_key",
                    "partition_date"]
 
@@ -34,9 +37,11 @@ def handle_notices(notices: DataFrame, as_of: dt.datetime, layer: str = "raw",
     yields a single 500 receipt. Records whose decoded key is not a Parquet
     object of ``layer`` yield nothing. ``keep`` names notice columns to carry along.
     """
-    # Read as a one-element array, a payload with anything after its closing brace is no JSON.
-    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<Records:array<string>>>",
-                          {"allowSingleQuotes": "false"})
+    # Between these brackets, only a payload that is one whole JSON value leaves two elements and the mark.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit("[["), "payload", F.lit(f'],"{END_OF_PAYLOAD}"]')), "array<string>", strict)
+    whole = (F.size(outer) == 2) & (outer[1] == END_OF_PAYLOAD)
+    wrapped = F.from_json(F.when(whole, outer[0]), "array<struct<Records:array<string>>>", strict)
     records = F.when(F.size(wrapped) == 1, wrapped[0]["Records"])
     each = notices.select("notice_id", *keep, F.posexplode_outer(F.when(F.size(records) > 0, records)).alias("record_index", "_text"))
     # Records are read one by one: one that is no object spoils none of the others.

@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.text import strip_space
+from quotelake.functions.keys import is_data_file, key_of, bucket_of
+from quotelake.functions.text import message_pattern, strip_space
 from quotelake.functions.timecols import (
-    epoch_millis_to_instant, hour_start, instant_literal, run_duration, to_epoch_micros, utc_text,
+    epoch_millis_to_instant, hour_start, instant_literal, run_duration, to_epoch_micros, utc_day, utc_text,
 )
 from quotelake.operators.approx import approx_quantiles
+from quotelake.session import stored
 
 FAILED_STATES = ("FAILED", "TIMEOUT")
+#: A refinement run is stopped after this time.
+RUN_LIMIT = dt.timedelta(minutes=30)
 
 
 def run_durations(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -133,3 +137,71 @@ def hourly_totals(metrics: DataFrame) -> DataFrame:
     """Invocations per function and UTC hour, over every datapoint."""
     return metrics.groupBy("function_name", hour_start("ts").alias("hour_start")).agg(
         F.sum("n").alias("invocations"))
+
+
+def trigger_health(listing: DataFrame, metrics: DataFrame, runs: DataFrame, bucket: str, function_name: str, job: str) -> DataFrame:
+    """Per UTC day: raw files that should have fired the trigger, its invocations, and the job's runs.
+
+    ``not_invoked`` marks a day without invocations, ``problem`` one on which files arrived all the same.
+    """
+    zero = F.lit(0).cast("long")
+    facts = {"raw_files": zero, "invocations": F.lit(0.0), "runs": zero, "succeeded_runs": zero}
+    part = lambda rows, time, **counts: rows.select(utc_day(time).alias("day"), *[counts.get(c, none).alias(c) for c, none in facts.items()])
+    files = listing.where((bucket_of("path") == F.lit(bucket)) & F.col("path").startswith("s3://") & is_data_file(key_of("path")))
+    days = (part(files, "modificationTime", raw_files=F.lit(1).cast("long"))
+            .unionByName(part(metrics.where(F.col("function_name") == F.lit(function_name)), "ts", invocations=F.col("n")))
+            .unionByName(part(runs.where(F.col("job") == F.lit(job)), "started_on", runs=F.lit(1).cast("long"),
+                              succeeded_runs=F.when(F.col("state") == "SUCCEEDED", 1).otherwise(0).cast("long"))))
+    return days.groupBy("day").agg(*[F.sum(c).alias(c) for c in facts]).select(
+        "day", "raw_files", "invocations", (F.col("invocations") == 0).alias("not_invoked"), "runs", "succeeded_runs",
+        ((F.col("invocations") == 0) & (F.col("raw_files") > 0)).alias("problem"))
+
+
+def overlapping_runs(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Runs with the number of other runs of their job and bucket that they overlap, and whether an older reading replaced theirs.
+
+    A run overlaps those that start before its end, less those that end by its start, so running counts over the
+    starts and ends give the number without comparing runs in pairs. ``overwritten``: a successful run that started
+    earlier ended later. The running counts of one job on one bucket are made in one task.
+    """
+    limit = F.least(instant_literal(as_of), F.col("started_on") + F.make_dt_interval(secs=F.lit(int(RUN_LIMIT.total_seconds()))))
+    ended = F.coalesce("completed_on", F.when(F.col("state") == "RUNNING", limit))
+    known = runs.select("run_id", "job", F.try_element_at("arguments", F.lit("--bucket")).alias("bucket"), "started_on", ended.alias("ended_on"),
+                        (F.col("state") == "SUCCEEDED").alias("_ok")).where("bucket is not null and ended_on >= started_on")
+    of_job = Window.partitionBy("job", "bucket")
+    start, end = F.unix_micros("started_on"), F.unix_micros("ended_on")
+    started_earlier = of_job.orderBy(start).rangeBetween(Window.unboundedPreceding, -1)
+    instant = F.when(start == end, 1).otherwise(0)
+    known = known.select("*", F.coalesce(F.col("_ok") & (F.max(F.when(F.col("_ok"), end)).over(started_earlier) > end), F.lit(False)).alias("overwritten"),
+                         instant.alias("_instant"), F.sum(instant).over(Window.partitionBy("job", "bucket", "started_on")).alias("_instants"))
+    # At one time, ends come before starts.
+    moments = known.select("*", F.inline(F.array(*[F.struct(at.alias("_at"), F.lit(kind).alias("_kind")) for at, kind in ((end, 0), (start, 1))])))
+    before = of_job.orderBy("_at", "_kind").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moments.select("*", F.count_if(F.col("_kind") == 1).over(before).alias("_starts"), F.count_if(F.col("_kind") == 0).over(before).alias("_ends"))
+    columns = ["run_id", "job", "bucket", "started_on", "ended_on"]
+    started_by_end, ended_by_start = F.max(F.when(F.col("_kind") == 0, F.col("_starts"))), F.max(F.when(F.col("_kind") == 1, F.col("_ends")))
+    # A run counts itself among the starts before its end, or, if it took no time, among the ends by its start.
+    own = F.when(F.col("_instant") == 1, F.col("_instants")).otherwise(-1)
+    return counted.groupBy(*columns, "overwritten", "_instant", "_instants").agg((started_by_end - ended_by_start).alias("_count")).select(
+        *columns, (F.col("_count") + own).cast("long").alias("overlapping"), "overwritten")
+
+
+def log_patterns(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Log lines grouped by message pattern, with the runs and failed runs that logged it, and those whose last line it is.
+
+    Lines are first counted per pattern and stream in each task, so neither a common pattern nor a long log is
+    brought into one task. A run's log is the stream named like it.
+    """
+    line = F.struct("timestamp_ms", "log_group", "message")
+    parts = stored(events.groupBy(message_pattern("message").alias("pattern"), F.col("stream").alias("run_id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("timestamp_ms").alias("first"), F.max("timestamp_ms").alias("last"), F.max(line).alias("last_line")),
+        "log-patterns")
+    failed = runs.select("run_id", F.col("state").isin(*FAILED_STATES).alias("failed"))
+    endings = (parts.groupBy("run_id").agg(F.max(F.struct("last_line", "pattern"))["pattern"].alias("pattern"))
+               .join(failed.where("failed"), "run_id").groupBy("pattern").agg(F.count(F.lit(1)).alias("last_line_runs")))
+    totals = parts.join(failed, "run_id", "left").groupBy("pattern").agg(
+        F.sum("lines").alias("lines"), F.count("failed").alias("runs"), F.count_if("failed").alias("failed_runs"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    return totals.join(endings, "pattern", "left").select(
+        "pattern", "lines", "runs", "failed_runs", F.coalesce("last_line_runs", F.lit(0).cast("long")).alias("last_line_runs"),
+        epoch_millis_to_instant("first").alias("first_seen"), epoch_millis_to_instant("last").alias("last_seen"))

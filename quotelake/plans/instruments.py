@@ -45,3 +45,8 @@ def scan_quote_history(spark: SparkSession, root: str, symbols=None, period: str
 def normalize_vendor_quotes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return vendor_bars.normalize_vendor_quotes(t.vendor_history, t.instruments)
+
+
+def adjusted_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor bars adjusted for later splits and dividends."""
+    return vendor_bars.adjusted_quotes(Tables(spark, root).vendor_history)

@@ -65,3 +65,21 @@ def trigger_chain_audit(spark: SparkSession, root: str, job: str = defaults.REFI
     t = Tables(spark, root)
     receipts = handle_notices(t.arrival_notices, defaults.AS_OF, keep=("received_at",))
     return trigger_chain.audit(t.object_listing, receipts, t.job_runs, job)
+
+
+def trigger_health_by_day(spark: SparkSession, root: str, bucket: str = defaults.BUCKET, function_name: str = defaults.FUNCTION_NAME,
+                          job: str = defaults.REFINE_JOB) -> DataFrame:
+    """Day by day: raw files that arrived, invocations of the trigger, refinement runs, and a flag when it never fired."""
+    t = Tables(spark, root)
+    return monitoring.trigger_health(t.object_listing, t.invocation_metrics, t.job_runs, bucket, function_name, job)
+
+
+def overlapping_runs(spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
+    """Runs of a job that overlapped on one bucket, and results that an older run replaced."""
+    return monitoring.overlapping_runs(Tables(spark, root).job_runs, as_of)
+
+
+def log_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """All log lines by message pattern, and the patterns that failed runs contain and end with."""
+    t = Tables(spark, root)
+    return monitoring.log_patterns(t.log_events, t.job_runs)

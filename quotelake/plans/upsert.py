@@ -11,14 +11,16 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import filters
+from quotelake.operators.contents import digests, require_equal
 from quotelake.plans import defaults
-from quotelake.plans.refine import REFINED_TABLE, RefineReport, folder_text, read_refined, refine_layer
+from quotelake.plans.refine import REFINED_TABLE, RefineReport, folder_text, published, refine_layer
 from quotelake.session import new_work_dir, path_exists
 from quotelake.sinks import lake
 from quotelake.sources.raw_layer import current_landings, stack_writers
@@ -47,7 +49,8 @@ def land_ticker_days(spark: SparkSession, batch: DataFrame, output: str, run_at:
     """Land ``batch`` under ``output/raw``, replacing exactly its ticker-days; return its rows.
 
     The batch is staged first, so the vendor scan runs once and a retried write sees the same
-    rows. The manifest under ``output`` gets a row per written object.
+    rows. The manifest under ``output`` gets a row per written object. Raises if the rows written
+    aren't those of the batch.
     """
     batch.write.mode("overwrite").parquet(f"{output}/staging")
     staged = spark.read.schema(batch.schema).parquet(f"{output}/staging")
@@ -57,7 +60,10 @@ def land_ticker_days(spark: SparkSession, batch: DataFrame, output: str, run_at:
         keys = staged.select(F.col("trading_day").alias("date"), "ticker").distinct()
         # The days of a period are bounded by the calendar; as literals they prune the folders read.
         days = [r[0] for r in keys.select("date").distinct().collect()]
-        scan = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").where(F.col("date").isin(days))
+        scan = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").where(F.col("date").isin(days)).withColumn("ticker", folder_text("ticker"))
+        landed = scan.join(keys, ["date", "ticker"], "left_semi")
+        require_equal(digests(staged.withColumnRenamed("trading_day", "date"), ["date", "ticker"], RAW_COLUMNS),
+                      digests(landed, ["date", "ticker"], RAW_COLUMNS), ["date", "ticker"], "landing")
         objects = lake.written_objects(scan, ["date", "ticker"]).join(keys, ["date", "ticker"], "left_semi")
         lake.write_manifest(objects, f"{output}/manifest", run_at, period)
     return rows
@@ -94,19 +100,22 @@ def run_daily_refresh(spark: SparkSession, root: str, output: str, period: str =
                       table: str | None = REFINED_TABLE) -> DailyReport:
     """Land the vendor's latest bars, refine the whole raw layer and publish it as ``table``.
 
-    A new or replaced day changes later averages and changes, so every day is refined again.
+    A new or replaced day changes later averages and changes, so every day is refined again. Each run
+    writes a new version under ``output/refined``; earlier ones stay. Raises if the result can't be published.
     """
     t = Tables(spark, root)
     batch = vendor_batch(t.vendor_history, t.instruments, period, as_of)
     landed = land_ticker_days(spark, batch, output, run_at or dt.datetime.now(dt.timezone.utc), period)
     layer = upserted_layer(spark, current_landings(t.landed_quotes), output)
-    refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined", run_at, table)
+    refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined/{uuid.uuid4().hex}", run_at, table)
+    if refined.warning:
+        raise RuntimeError(refined.warning)
     return DailyReport(landed, refined)
 
 
 def daily_refresh(spark: SparkSession, root: str, period: str = defaults.PERIOD, as_of: dt.date = defaults.AS_OF_DAY,
                   output: str | None = None) -> DataFrame:
-    """Run the daily refresh and return the published table."""
+    """Run the daily refresh and return the published table, read by its name."""
     output = output or new_work_dir(spark, "daily-refresh")
     logging.getLogger(__name__).info("%s", run_daily_refresh(spark, root, output, period, as_of))
-    return read_refined(spark, f"{output}/refined")
+    return published(spark, REFINED_TABLE)
