@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import order_minhash, quality_rules, secret_scan
 from quotelake.llm.corpus import packed_texts, table
-from quotelake.llm.work_tables import stored
-from quotelake.session import new_work_dir
+from quotelake.session import new_work_dir, scratch_folder, stored
 
 MASK = "[secret]"
 
@@ -24,9 +23,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near copies. Rows without an id stay."""
-    classes = order_minhash.near_copies(docs, "doc_id", "text")
-    return docs.join(stored(classes.where("not kept").select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near copies, whatever their ids: of equal texts one row stays.
+
+    Ids may be missing or repeated, so a row is known by its id and text. Rows with ids are preferred.
+    """
+    named = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")))
+    classes = order_minhash.near_copies(named, "_row", "text")
+    rows = stored(classes.groupBy("_row").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")), "near-copies")
+    kept = named.join(rows.where("not kept").select("_row"), "_row", "left_anti")
+    repeated = rows.where("kept and rows > 1").select("_row")
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    """All stages over the documents table. Only the last one's result is left in the shared folder."""
+    result = new_work_dir(spark, "prepared-corpus")
+    with scratch_folder(spark):
+        docs = table(spark, folder, "documents")
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        packed = STAGES[-1][1](spark, docs, folder)
+        packed.write.parquet(result)
+    return spark.read.schema(packed.schema).parquet(result)
