@@ -8,18 +8,21 @@ task's process go to the encoder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from quotelake.llm.byte_spans import span_hashes, text_blocks
+from quotelake.llm.byte_spans import text_blocks
 
 #: The splitting rule whose pieces are independent of what stands around them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Pieces remembered by one process; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
+#: Bytes from which a piece is remembered by its digest.
+LONG_PIECE = 256
 
 #: Letters below this one (Latin with its common accents) have one composed form.
 COMPOSED_LETTERS_END = "\u0180"
@@ -107,28 +110,28 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.rows: dict[bytes | str, int] = {}
+        self.counts, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def look_up(self, data, starts, ends) -> np.ndarray:
         """The memory's row for each piece; new pieces are encoded and remembered first."""
-        keys, first, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
+        sizes = ends - starts
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        letters = np.ascontiguousarray(data[joined_ranges(starts, sizes)])
+        found = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        if len(self.rows) > REMEMBERED:
             self.forget()
-        at = np.searchsorted(self.keys, keys)
-        new = np.flatnonzero(at == len(self.keys)) if not len(self.keys) else np.flatnonzero(
-            self.keys[np.minimum(at, len(self.keys) - 1)] != keys)
-        if len(new):
-            raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            ids, counts = self.encode([raw[s:e].decode("utf-8", "replace") for s, e in spans])
-            begins = len(self.ids) + np.cumsum(counts) - counts
-            self.keys, self.starts, self.counts = (
-                np.insert(known, at[new], more) for known, more in
-                ((self.keys, keys[new]), (self.starts, begins), (self.counts, counts)))
-            self.ids = np.concatenate([self.ids, ids])
-            at = np.searchsorted(self.keys, keys)
-        return at[inverse]
+        distinct = found.dictionary.to_pylist()
+        # A very long piece is remembered by its digest.
+        keys = [piece if len(piece) <= LONG_PIECE else hashlib.sha256(piece).hexdigest() for piece in distinct]
+        new = [at for at, key in enumerate(keys) if key not in self.rows]
+        if new:
+            ids, counts = self.encode([distinct[at].decode("utf-8", "replace") for at in new])
+            self.rows.update(zip((keys[at] for at in new), range(len(self.counts), len(self.counts) + len(new))))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+            self.counts, self.ids = np.concatenate([self.counts, counts]), np.concatenate([self.ids, ids])
+        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))
+        return rows[found.indices.to_numpy()]
 
     def counts_of(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""

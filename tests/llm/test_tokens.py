@@ -14,6 +14,8 @@ from quotelake.llm.pair_index_bpe import PairIndexBpe
 ODD_TEXTS = [
     None, "", "   \n\t ", "<|endoftext|>", "x<|endoftext|>y <|ENDOFTEXT|> <|startoftext|>'s", "it's WE'LL 'tis !'s ''s a'!s rock'n'roll",
     "É É H̱ ́x", "1234 a1b2 3.14", "ΑΣ ας Σ", "aaaa aaaaaaaaa abababab xyxyxyx", "\x00\x1c\x85q z", "日本語 🙂🙂 👩‍👩‍👧",
+    # Words of equal letters whose polynomial hashes modulo 2**64 agree.
+    *["".join(letters[at.bit_count() % 2] for at in range(4096)) for letters in ("ab", "ba")],
     "x" * 30_000, "the cat " * 5_000, "the cat " * 5_000, "- - -- ---",
 ]
 
