@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quotelake.llm.components import components
-from quotelake.llm.work_tables import stored
+from quotelake.session import stored
 
 #: Numbers (vectors times dimensions) in the sample that the rotations are learned from.
 SAMPLE_NUMBERS = 1_000_000
@@ -27,9 +28,13 @@ ROUNDS = 30
 
 
 def learned_rotation(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
-    """Directions (dimensions x bits) whose signs are the code: principal axes, then iterative quantisation."""
+    """Directions (dimensions x bits) whose signs are the code: principal axes, then iterative quantisation.
+
+    Axes are those of the vectors as they are, not around their mean: where all vectors point much the same way, that way
+    must count in every bit, or noise alone would decide the signs.
+    """
     random = np.random.default_rng(seed)
-    _, axes = np.linalg.eigh(np.cov(vectors, rowvar=False, bias=True).reshape(vectors.shape[1], -1))
+    _, axes = np.linalg.eigh(vectors.T @ vectors)
     axes = axes[:, ::-1][:, :bits]
     reduced = vectors @ axes
     rotation = np.linalg.qr(random.standard_normal((axes.shape[1], axes.shape[1])))[0]
@@ -58,7 +63,8 @@ def link_vectors(vectors: DataFrame, vector_id: str, vector: str, cosine: float
     Links join vectors of cosine ``cosine`` or more, in double precision. ``n_links``
     counts the other rows linked directly; ``component_id`` is the least id
     reachable, and ``kept`` marks that row. A vector that is NULL, empty, zero or holds NULL or
-    non-finite components, or whose length isn't the most common one, links with nothing.
+    non-finite components links with nothing. Vectors of different lengths never link; each
+    length has its own rotations and tables.
 
     Equal vectors count as one with their number, so a vector that fills a third
     of the table costs no pairs.
@@ -67,18 +73,31 @@ def link_vectors(vectors: DataFrame, vector_id: str, vector: str, cosine: float
     rows = stored(vectors.select(F.col(vector_id).alias("id"), F.col(vector).cast("array<double>").alias("v"))
                   .withColumn("v", F.when(usable & F.exists("v", lambda x: x != 0), F.col("v")))
                   .withColumn("content", F.sha2(F.to_json(F.struct(F.transform("v", lambda x: x + 0.0).alias("v"))), 256)), "vectors")
-    common = rows.where("v is not null").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select(F.col("id").alias(vector_id), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    dimensions = common["size"]
-    rows = rows.withColumn("content", F.when(F.size("v") == dimensions, F.col("content")))
-    contents = stored(rows.where("content is not null").groupBy("content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "contents")
-    distinct = (rows.join(contents, (rows["content"] == contents["content"]) & (rows["id"] == contents["first_id"]))
-                .select("id", "copies", "v").dropDuplicates(["id"]))
+    contents = stored(rows.where("v is not null").groupBy("content", F.size("v").alias("dimensions"))
+                      .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "contents")
+    distinct = stored(rows.join(contents, (rows["content"] == contents["content"]) & (rows["id"] == contents["first_id"]))
+                      .select("id", "copies", "dimensions", "v").dropDuplicates(["id"]), "distinct-vectors")
+    sizes = distinct.groupBy("dimensions").count().where("count > 1").collect()  # a table has few lengths
+    links = [links_of_length(distinct.where(F.col("dimensions") == size), size, count, cosine) for size, count in sizes]
+    links = reduce(DataFrame.union, links, vectors.sparkSession.createDataFrame([], rows.select(
+        F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("copies_a"), F.lit(0).cast("long").alias("copies_b")).schema))
+
+    counts = stored(links.select(F.col("a").alias("first_id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
+                    .groupBy("first_id").agg(F.sum("n").alias("others")), "link-counts")
+    classes = stored(components(links.select("a", "b")), "vector-classes").withColumnRenamed("node", "first_id")
+    known = stored(contents.join(counts, "first_id", "left").join(classes, "first_id", "left").select(
+        "content", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "first_id").alias("component_id")), "vector-contents")
+    return (rows.select("id", "content").join(known, "content", "left")
+            .select(F.col("id").alias(vector_id), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component_id", "id").alias("component_id"))
+            .withColumn("kept", F.col(vector_id).eqNullSafe(F.col("component_id"))))
+
 
+def links_of_length(distinct: DataFrame, dimensions: int, count: int, cosine: float) -> DataFrame:
+    """Linked pairs (``a``, ``b``) of ``distinct`` vectors of one length, with the number of copies of each."""
     sample = np.array([unit(np.array(r.v)) for r in distinct.orderBy(F.xxhash64("v"), "id").limit(max(2, SAMPLE_NUMBERS // dimensions)).collect()])
-    bits, tables = table_layout(contents.count(), dimensions, cosine)
+    bits, tables = table_layout(count, dimensions, cosine)
     parts = max(1, min(dimensions, 60) // bits)
     rotations = [learned_rotation(sample, parts * bits, seed) for seed in range(-(-tables // parts))]
     codes = distinct.withColumn("code", code_of(rotations, parts * bits)("v"))
@@ -106,20 +125,10 @@ def link_vectors(vectors: DataFrame, vector_id: str, vector: str, cosine: float
                    & (sum(apart, F.lit(0)) <= most) & ~met_before).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
     exact = codes.select("id", "copies", "v")
-    links = stored(
+    return stored(
         pairs.join(exact.select(F.col("id").alias("a"), F.col("copies").alias("copies_a"), F.col("v").alias("va")), "a")
         .join(exact.select(F.col("id").alias("b"), F.col("copies").alias("copies_b"), F.col("v").alias("vb")), "b")
         .where(cosine_of("va", "vb") >= cosine).select("a", "b", "copies_a", "copies_b"), "vector-links")
-    counts = stored(links.select(F.col("a").alias("first_id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
-                    .groupBy("first_id").agg(F.sum("n").alias("others")), "link-counts")
-    classes = stored(components(links.select("a", "b")), "vector-classes").withColumnRenamed("node", "first_id")
-    known = stored(contents.join(counts, "first_id", "left").join(classes, "first_id", "left").select(
-        "content", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id")), "vector-contents")
-    return (rows.select("id", "content").join(known, "content", "left")
-            .select(F.col("id").alias(vector_id), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(vector_id).eqNullSafe(F.col("component_id"))))
 
 
 def unit(vector: np.ndarray) -> np.ndarray:
