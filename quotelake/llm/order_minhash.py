@@ -7,7 +7,8 @@ candidates; an alignment of their five-grams within a band decides.
 
 Short texts have too few five-grams for this to be reliable. They are also
 candidates if they share one of their rarest five-grams, of which each has so many
-that no near copy is missed.
+that no near copy is missed. The same holds for texts that share an entry with very many others
+only because of a passage that all of them have, such as the frame of a site's pages.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, Lo
 
 from quotelake.llm.byte_spans import mixed, powers, span_hashes, text_blocks, word_spans
 from quotelake.llm.components import components
-from quotelake.llm.work_tables import stored
+from quotelake.session import stored
 
 #: Words in a shingle, and the similarity from which two texts are near copies.
 SHINGLE_WORDS = 5
@@ -39,6 +40,10 @@ ENTRY_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ENTRIES, dtype=np.
 #: Most five-grams of a short text, and the place of the entries that only short texts have.
 SHORT = 60
 RARE_PLACE = ENTRIES
+#: Texts that an entry may have and still be compared in full. Texts of fuller ones meet by their rarest five-grams.
+CROWD = 200
+#: The place of entries that stand in for crowded ones; it comes before all others, as these are left out.
+STAND_IN_PLACE = -1
 #: One-bit sketch for candidates whose entries say too little: bits, and most that may differ.
 #: At the threshold 51 of 512 differ on average, with a deviation of 7.
 BITS = 512
@@ -116,6 +121,13 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 names=["shingles", "content", "entries", "few"])
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def all_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        for block in shingles(texts):
+            yield pa.array([g.view(np.int64) for g in block], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(GRAMS)
 def gram_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """32 bits of each five-gram for the alignment, and the one-bit sketch."""
@@ -164,20 +176,20 @@ def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similarity("first", "second") >= SIMILARITY).select("a", "b")
 
 
-def rare_entries(texts: DataFrame) -> DataFrame:
-    """Entries of short texts (``id``, ``shingles``, ``few``): each one's rarest five-grams.
+def rare_entries(texts: DataFrame, place: int = RARE_PLACE) -> DataFrame:
+    """Entries of ``texts`` (``id``, ``shingles``, and all five-grams in ``few``): each one's rarest five-grams.
 
     A near copy lacks at most a fifth of a text's five-grams. So if both texts list one
     more than that, in an order common to all texts, they have a listed one in common.
     Taking the rarest first keeps phrases that many texts have out of the lists.
     Five-grams of a single text count as listed but link nothing.
     """
-    grams = stored(texts.where("few is not null").select("id", "shingles", F.explode("few").alias("entry")), "short-texts")
+    grams = stored(texts.where("few is not null").select("id", "shingles", F.explode("few").alias("entry")), "rare-grams")
     found = stored(grams.groupBy("entry").agg(F.count("*").alias("texts")).where("texts > 1"), "repeated-grams")
     listed = F.floor((1 - SIMILARITY) * F.col("shingles") + 1e-9).cast("int") + 1
     single = F.col("shingles") - F.size("ranked")
     return (grams.join(found, "entry").groupBy("id", "shingles").agg(F.array_sort(F.collect_list(F.struct("texts", "entry"))).alias("ranked"))
-            .select("id", "shingles", F.lit(RARE_PLACE).alias("place"),
+            .select("id", "shingles", F.lit(place).alias("place"),
                     F.explode(F.slice("ranked", 1, F.greatest(listed - single, F.lit(0)))["entry"]).alias("entry")))
 
 
@@ -191,7 +203,8 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     Equal texts count as one. Each sketch entry's texts are first compared with its
     most connected text, which costs one comparison per text even in a huge group.
     What this leaves unconnected is then compared in full within each entry,
-    behind a one-bit sketch that drops pairs far below the threshold.
+    behind a one-bit sketch that drops pairs far below the threshold. Entries of very many
+    texts are replaced by those of their texts' rarest five-grams first.
     """
     rows = stored(texts.select(F.col(text_id).alias("id"), sketch(F.col(text)).alias("sketch"))
                   .select("id", "sketch.*"), "sketches")
@@ -218,10 +231,13 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     classes = stored(components(links), "star-classes").withColumnRenamed("node", "id")
     placed = shared.select("entry", "place", "id", "shingles").join(classes, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    mixed_entries = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low != high").select("entry"))
+    mixed_entries = stored(placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
+                           .where("low != high").select("entry", (F.col("texts") > CROWD).alias("crowded")), "mixed-entry-sizes")
+    crowd = stored(placed.join(mixed_entries.where("crowded"), "entry").select("id", "shingles", "component").distinct(), "crowded-texts")
+    rare = rare_entries(candidates.join(crowd, "id").dropDuplicates(["id"]).select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE)
+    placed = placed.join(mixed_entries.where("not crowded").select("entry"), "entry").unionByName(rare.join(crowd.select("id", "component"), "id"))
     sketches = grams.select("id", "bits").join(rows.select("id", "entries").dropDuplicates(["id"]), "id")
-    placed = stored(placed.join(mixed_entries, "entry").join(sketches, "id"), "mixed-entries")
+    placed = stored(placed.join(sketches, "id"), "mixed-entries")
     x, y = placed.alias("x"), placed.alias("y")
     differing = sum((F.bit_count(F.col("x.bits")[at].bitwiseXOR(F.col("y.bits")[at])) for at in range(BITS // 64)), F.lit(0))
     # Two texts that share several entries meet in the first one only, except for those of rare five-grams.

@@ -142,3 +142,29 @@ def test_vector_links_without_usable_vectors(spark):
     assert [tuple(r) for r in binary_codes.link_vectors(spark.createDataFrame([(1, None)], schema), "key", "v").collect()] == [(1, 0, 1, True)]
     pair = binary_codes.link_vectors(spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [-1.0])], schema), "key", "v")
     assert {r.key: (r.n_links, r.component_id) for r in pair.collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    random_ = np.random.default_rng(3)
+    rows = [[2.0] * 3] * 5 + [[1.0, 2.0], [2.0, 4.0], [1.0], [-1.0]] + [(np.ones(20) + random_.normal(0, 0.2, 20)).tolist() for _ in range(30)]
+    found = {r.key: (r.n_links, r.component_id) for r in binary_codes.link_vectors(
+        spark.createDataFrame(list(enumerate(rows)), "key long, v array<double>"), "key", "v").collect()}
+    close = lambda a, b: len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)
+    links = [(a, b) for a, b in itertools.combinations(range(len(rows)), 2) if close(rows[a], rows[b])]
+    wanted, ends = roots(range(len(rows)), links), Counter(n for pair in links for n in pair)
+    assert {k: component for k, (_, component) in found.items()} == wanted
+    assert sum(n for n, _ in found.values()) >= 0.95 * 2 * len(links) and found[5] == found[6] == (1, 5)
+    assert all(n <= ends[k] for k, (n, _) in found.items())
+
+
+def test_pages_with_a_common_frame_meet_by_their_own_text(spark, monkeypatch):
+    """Made-up pages: a frame of 90 words and 40 of their own; every tenth is a near copy of the one before."""
+    monkeypatch.setattr(order_minhash, "CROWD", 20)
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    frame, pages = [word() for _ in range(90)], []
+    for page in range(1200):
+        own = [word() for _ in range(40)] if page % 10 else pages[-1][20:60][:-1] + ["changed"] if pages else [word() for _ in range(40)]
+        pages.append(frame[:20] + own + frame[20:])
+    found = order_minhash.near_copies(spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc long, body string"), "doc", "body")
+    assert {r.doc: r.class_id for r in found.collect()} == {i: i - 1 if i and i % 10 == 0 else i for i in range(1200)}
