@@ -8,6 +8,9 @@ and header conditions are checked on the parsed header, before the payload.
 The folder may be in any store that pyarrow's file systems reach from every
 executor. A write adds a manifest that lists its files once all tasks are done;
 files of failed attempts are in no manifest and are never read.
+
+Archives from elsewhere (``*.warc``, and ``*.warc.gz`` compressed record by record) are read from
+the same folder. Their header values are taken as they stand, and a block that is no HTTP message is the payload.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import gzip
 import io
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -54,6 +58,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: A file is closed at about this size, which bounds what one reading task gets.
 FILE_BYTES = 128 << 20
 BATCH_ROWS, BATCH_BYTES = 2000, 8 << 20
+#: Names of the files that this source writes. They are read only if a manifest lists them.
+OWN_FILE = re.compile(r"part-[0-9a-f]{32}\.warc")
 
 
 def store_of(path: str) -> tuple[fs.FileSystem, str]:
@@ -125,6 +131,7 @@ class WarcWriter(DataSourceArrowWriter):
 @dataclass
 class ArchiveFile(InputPartition):
     path: str
+    ours: bool
 
 
 class WarcReader(DataSourceReader):
@@ -152,9 +159,10 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         store, folder = store_of(self.path)
-        manifests = [f for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.startswith("manifest-")]
-        return [ArchiveFile(f"{self.path.rstrip('/')}/{name}") for manifest in sorted(manifests, key=lambda f: f.path)
-                for name in json.loads(store.open_input_stream(manifest.path).read())]
+        found = sorted(store.get_file_info(fs.FileSelector(folder)), key=lambda f: f.path)
+        ours = [name for f in found if f.base_name.startswith("manifest-") for name in json.loads(store.open_input_stream(f.path).read())]
+        others = [f.base_name for f in found if f.base_name.endswith((".warc", ".warc.gz")) and not OWN_FILE.fullmatch(f.base_name)]
+        return [ArchiveFile(f"{self.path.rstrip('/')}/{name}", own) for names, own in ((ours, True), (others, False)) for name in names]
 
     def wanted(self, row: dict) -> bool:
         return all(row[name] in values for name, values in self.equal) and all(
@@ -167,8 +175,8 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(name, types.get(name, pa.string())) for name in self.columns])
         store, path = store_of(partition.path)
         rows, size = [], 0
-        with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
-            for row in self.records(file):
+        with io.BufferedReader(store.open_input_file(path), 1 << 20) as raw:
+            for row in self.records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, partition.ours):
                 rows.append(row)
                 size += len(row.get("payload") or b"")
                 if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
@@ -177,13 +185,15 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def records(self, file: io.BufferedReader) -> Iterator[dict]:
+    def records(self, file: io.BufferedIOBase, ours: bool) -> Iterator[dict]:
         while line := file.readline():
             if not line.strip():
                 continue
             if not line.startswith(b"WARC/"):
                 raise ValueError(f"not a WARC record: {line[:80]!r}")
             headers = read_headers(file)
+            if ours:
+                headers = {name: unquote(value) for name, value in headers.items()}
             length = int(headers["content-length"])
             row = {name: headers.get(header.lower()) for name, header in HEADERS.items()}
             if row["payload_bytes"] is not None:
@@ -192,25 +202,48 @@ class WarcReader(DataSourceReader):
                 file.seek(length, io.SEEK_CUR)
                 continue
             if "payload" in self.columns:
-                block = io.BytesIO(file.read(length))
-                row["payload"] = None
-                if length:
-                    block.readline()
-                    encoding = read_headers(block).get("content-encoding")
-                    row["payload"] = gzip.decompress(block.read()) if encoding == "gzip" else block.read()
+                block = file.read(length)
+                if headers.get("content-type", "").lower().startswith("application/http"):
+                    block = http_body(block)
+                row["payload"] = block if length else None
             else:
                 file.seek(length, io.SEEK_CUR)
             yield row
 
 
 def read_headers(file: io.BufferedIOBase) -> dict[str, str]:
-    headers = {}
+    """Headers up to an empty line, by lower-cased name. A line that starts with white space goes on with the last one."""
+    headers, name = {}, ""
     while (line := file.readline()).strip():
-        name, _, value = line.decode("latin-1").partition(":")
-        headers[name.lower()] = unquote(value.strip())
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and name:
+            headers[name] += " " + text.strip()
+            continue
+        name, _, value = text.partition(":")
+        name = name.strip().lower()
+        headers[name] = value.strip()
     return headers
 
 
+def http_body(block: bytes) -> bytes:
+    """The body of an HTTP message, joined if it came in chunks and decompressed if it is gzip."""
+    message = io.BytesIO(block)
+    message.readline()
+    headers = read_headers(message)
+    if headers.get("transfer-encoding", "").lower() == "chunked":
+        chunks, at = [], message.tell()
+        while size := re.match(rb"\s*([0-9A-Fa-f]+)[^\n]*\n", block[at:at + 200]):
+            start, length = at + size.end(), int(size[1], 16)
+            chunks.append(block[start:start + length])
+            at = start + length
+            if not length:
+                break
+        body = b"".join(chunks) or block[message.tell():]  # some archives keep the header of chunks they have joined
+    else:
+        body = message.read()
+    return gzip.decompress(body) if headers.get("content-encoding", "").lower() == "gzip" and body[:2] == b"\x1f\x8b" else body
+
+
 class WarcDataSource(DataSource):
     """Options: ``path``, the archive folder. A schema with fewer columns reads less."""
 
