@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quotelake.llm.digest_tables import known_rows, one_row_each
-from quotelake.llm.work_tables import stored
-from quotelake.session import path_exists
+from quotelake.session import path_exists, stored
 
 #: Kinds of credential in report order: pattern, the group whose length counts, and its least length.
 RULES = [
@@ -90,11 +89,21 @@ def may_hold_secrets(text: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
-    """``text`` with every span replaced by ``mask``; spans that overlap become one mask."""
-    part = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    replaced = F.aggregate(spans, begin, lambda state, span: F.when(span.end <= state.at, state).otherwise(F.struct(
-        F.when(span.start < state.at, state.done).otherwise(
-            F.concat(state.done, part(state.at, span.start), F.lit(mask))).alias("done"),
-        span.end.alias("at"))), lambda state: F.concat(state.done, part(state.at, F.length(text))))
-    return replaced
+    """``text`` with every span replaced by ``mask``; spans that overlap become one mask. NULL texts stay NULL."""
+    return mask_spans(text, spans, F.lit(mask))
+
+
+def without_spans(text: str, spans: list[dict], mask: str) -> str:
+    parts, at = [], 0
+    for span in spans:  # in order of their starts
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], mask]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
+@F.arrow_udf(StringType())
+def mask_spans(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans, masks in batches:
+        yield pa.array([text.as_py() if not text.is_valid or not found.is_valid else without_spans(text.as_py(), found.as_py(), mask.as_py())
+                        for text, found, mask in zip(texts, spans, masks)], pa.string())

@@ -1,18 +1,9 @@
-"""Intermediate tables in the session's shared folder, which survive lost executors."""
+"""Session settings for tables of long texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotelake.session import new_work_dir
-
-
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` as Parquet under the shared folder and return the written table."""
-    path = new_work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
 
 def with_small_batches(frame: DataFrame) -> DataFrame:
     """Let the session hand Python workers about 4 MB of rows at a time.

@@ -1,8 +1,11 @@
 """The corpus pipeline on made-up documents."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from quotelake.session import checkpoint_root
 
 
 def test_stages_keep_clean_documents_and_act_on_the_others(spark, table_dir):
@@ -20,7 +23,8 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, table_dir):
     assert good.columns == docs.columns
     assert {r.doc_id for r in good.collect()} == {*range(1000, 1016), None}
     single = stages["near copies"](spark, good, table_dir).cache()
-    assert {r.doc_id for r in single.collect()} == {*range(1000, 1012), 1014, None}
+    # The row without an id is a copy of document 1005.
+    assert sorted(r.doc_id for r in single.collect()) == [*range(1000, 1012), 1014]
     masked = stages["secrets"](spark, single, table_dir).cache()
     texts_now = {r.doc_id: r for r in masked.collect()}
     assert texts_now[1014].text == secret.replace("password=made0up0for0the0test", "[secret]")
@@ -29,3 +33,21 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, table_dir):
     assert {r.doc_id for r in packed.collect()} == set(texts_now)
     for stage in stages.values():
         assert stage(spark, docs.limit(0), table_dir).count() == 0
+
+
+def test_one_of_equal_texts_stays_whatever_the_ids(spark, table_dir):
+    """Rows made up for the test: ids that repeat or are missing."""
+    text, other = "one two three four five six seven eight", "nine ten eleven twelve thirteen fourteen fifteen"
+    rows = [(1, text), (1, text), (None, text), (2, text + " nine"), (3, other), (3, "another text " * 9), (None, other), (None, None), (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in dict(corpus_pipeline.STAGES)["near copies"](spark, docs, table_dir).collect())
+    assert kept == Counter([(1, text), (3, other), (3, "another text " * 9), (None, None), (4, "")])
+
+
+def test_a_finished_run_leaves_only_its_result(spark, table_dir):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "quotelake"
+    before = {f.name for f in folder.iterdir()} if folder.exists() else set()
+    packed = corpus_pipeline.run(spark, table_dir)
+    assert packed.count() > 0
+    left = {f.name for f in folder.iterdir()} - before
+    assert len(left) == 1 and left.pop().startswith("prepared-corpus")
