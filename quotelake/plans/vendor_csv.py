@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.timecols import wall_clock_of_text
 from quotelake.schemas import VENDOR_HISTORY
 from quotelake.sinks.lake import write_compat_parquet
-from quotelake.sources.vendor import VENDOR_TO_RAW
+from quotelake.sources.vendor import CORPORATE_ACTIONS, VENDOR_TO_RAW, normalize_by_position
 
 #: Quotes are doubled inside quoted fields, which may hold line breaks; white space is kept.
 CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
@@ -23,16 +23,28 @@ def typed(name: str, pattern: str, value: Column) -> Column:
     return F.when(F.col(name).rlike(pattern), value)
 
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
+def text_columns(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """The fields of a CSV folder as text, under the vendor's column names.
+
+    Files without a header hold one symbol each, which names the file, and six columns in the order time, open,
+    high, low, close, volume. Another number of columns is an error.
+    """
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", True).option("header", header)
+    if header:
+        return reader.schema(", ".join(f"{n} string" for n in VENDOR_HISTORY.names)).csv(path)
+    names = {"data": "bar_time"} | {raw: vendor for vendor, raw in VENDOR_TO_RAW.items()}
+    bars = normalize_by_position(reader.csv(path)).select("*", F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("simbolo"))
+    return bars.withColumnsRenamed(names).withColumns({n: F.lit("") for n in CORPORATE_ACTIONS})
+
+
+def read_bars(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Typed vendor bars of a CSV folder with ``error``, which names the first field that can't be read.
 
     An empty price is a missing price; an empty volume is an error. Files are read whole, as
     quoted fields may hold line breaks, so many files of moderate size load best.
     """
     names = VENDOR_HISTORY.names
-    text = (spark.read.options(**CSV_FORMAT).option("multiLine", True)
-            .schema(", ".join(f"{n} string" for n in names)).csv(path))
-    text = text.select(*[F.coalesce(n, F.lit("")).alias(n) for n in names])
+    text = text_columns(spark, path, header).select(*[F.coalesce(n, F.lit("")).alias(n) for n in names])
     prices = {n: typed(n, NUMBER, F.col(n).try_cast("double")) for n in (*VENDOR_TO_RAW, "dividends", "stock_splits")}
     time = typed("bar_time", ZONED_TIME, wall_clock_of_text("bar_time"))
     volume = typed("volume", WHOLE_NUMBER, F.col("volume").try_cast("long"))
@@ -43,14 +55,14 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
                        F.struct(*names).alias("stored"))
 
 
-def load_vendor_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_vendor_csv(spark: SparkSession, source: str, output: str, header: bool = True) -> DataFrame:
     """Land the bars of every symbol whose bars can all be read; return one row per symbol.
 
     ``output/bars`` gets the landed bars as Snappy Parquet with 96-bit timestamps, bar times as wall
     clock. ``output/failed`` gets the bars that can't be read, as text, with their error. A failed
-    symbol lands nothing and stops no other.
+    symbol lands nothing and stops no other. ``header=False``: see ``text_columns``.
     """
-    bars = read_bars(spark, source)
+    bars = read_bars(spark, source, header)
     bars.write.mode("overwrite").parquet(f"{output}/staging")
     staged = spark.read.schema(bars.schema).parquet(f"{output}/staging")
     failed = staged.where("error IS NOT NULL")
