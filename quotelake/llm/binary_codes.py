@@ -2,7 +2,8 @@
 
 Iterative quantisation learns a rotation whose signs are balanced bits that keep
 directions apart. Codes are cut into parts; vectors whose codes differ in at most one bit of a
-part meet in that part's table, and their cosine decides.
+part meet in that part's table, and their cosine decides. A table entry with very many vectors is compared
+in blocks, which report how many links each vector has and only so many links as connect it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ SAMPLE_NUMBERS = 1_000_000
 #: Share of pairs at the threshold that the tables are laid out to find.
 RECALL = 0.98
 ROUNDS = 30
+#: Pairs that an entry of a table may hold and still be joined; fuller ones are compared in blocks of this many vectors.
+JOINED_PAIRS = 100_000
+BLOCK = 1000
 
 
 def learned_rotation(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
@@ -80,10 +84,9 @@ def link_vectors(vectors: DataFrame, vector_id: str, vector: str, cosine: float
     sizes = distinct.groupBy("dimensions").count().where("count > 1").collect()  # a table has few lengths
     links = [links_of_length(distinct.where(F.col("dimensions") == size), size, count, cosine) for size, count in sizes]
     links = reduce(DataFrame.union, links, vectors.sparkSession.createDataFrame([], rows.select(
-        F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("copies_a"), F.lit(0).cast("long").alias("copies_b")).schema))
+        F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n")).schema))
 
-    counts = stored(links.select(F.col("a").alias("first_id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
-                    .groupBy("first_id").agg(F.sum("n").alias("others")), "link-counts")
+    counts = stored(links.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("others")), "link-counts")
     classes = stored(components(links.select("a", "b")), "vector-classes").withColumnRenamed("node", "first_id")
     known = stored(contents.join(counts, "first_id", "left").join(classes, "first_id", "left").select(
         "content", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
@@ -95,13 +98,12 @@ def link_vectors(vectors: DataFrame, vector_id: str, vector: str, cosine: float
 
 
 def links_of_length(distinct: DataFrame, dimensions: int, count: int, cosine: float) -> DataFrame:
-    """Linked pairs (``a``, ``b``) of ``distinct`` vectors of one length, with the number of copies of each."""
+    """Links of ``distinct`` vectors of one length: ``a`` has ``n`` more links, copies counted, and is connected to ``b``."""
     sample = np.array([unit(np.array(r.v)) for r in distinct.orderBy(F.xxhash64("v"), "id").limit(max(2, SAMPLE_NUMBERS // dimensions)).collect()])
     bits, tables = table_layout(count, dimensions, cosine)
     parts = max(1, min(dimensions, 60) // bits)
     rotations = [learned_rotation(sample, parts * bits, seed) for seed in range(-(-tables // parts))]
-    codes = distinct.withColumn("code", code_of(rotations, parts * bits)("v"))
-    codes = stored(codes, "codes")
+    codes = stored(distinct.withColumn("code", code_of(rotations, parts * bits)("v")), "codes")
 
     # Each vector stands once in every table, and looks up its own part and those one bit away.
     part_of = [(table // parts, (table % parts) * bits) for table in range(tables)]
@@ -111,10 +113,18 @@ def links_of_length(distinct: DataFrame, dimensions: int, count: int, cosine: fl
         word, shift = part_of[table]
         return F.shiftright(code[word], shift).bitwiseAND(F.lit(mask))
 
-    stand = codes.select("id", "code", F.posexplode(F.array(*[part(F.col("code"), t) for t in range(tables)])).alias("table", "part"))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << bit).cast("long") for bit in range(bits)])
-    look = stand.select("id", "code", "table", "part", F.explode(flips).alias("flip")).withColumn("part", F.col("part").bitwiseXOR(F.col("flip")))
-    x, y = look.alias("x"), stand.alias("y")
+
+    def entries(looking: bool, *columns: str) -> DataFrame:
+        stand = codes.select("id", "code", *columns, F.posexplode(F.array(*[part(F.col("code"), t) for t in range(tables)])).alias("table", "part"))
+        if not looking:
+            return stand
+        return stand.select("*", F.explode(flips).alias("flip")).withColumn("part", F.col("part").bitwiseXOR(F.col("flip"))).drop("flip")
+
+    entry = ["table", "part"]
+    size = lambda looking, name: entries(looking).groupBy(*entry).agg(F.count("*").alias(name))
+    full = stored(size(False, "standing").join(size(True, "looking"), entry).where(F.col("standing") * F.col("looking") > JOINED_PAIRS), "full-entries")
+    x, y = (entries(looking).join(full, entry, "left_anti").alias(name) for looking, name in ((True, "x"), (False, "y")))
     apart = [F.bit_count(part(F.col("x.code"), t).bitwiseXOR(part(F.col("y.code"), t))) for t in range(tables)]
     met_before = F.lit(False)
     for t in range(tables - 1):
@@ -125,11 +135,53 @@ def links_of_length(distinct: DataFrame, dimensions: int, count: int, cosine: fl
                    & (sum(apart, F.lit(0)) <= most) & ~met_before).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
     exact = codes.select("id", "copies", "v")
-    return stored(
+    links = stored(
         pairs.join(exact.select(F.col("id").alias("a"), F.col("copies").alias("copies_a"), F.col("v").alias("va")), "a")
         .join(exact.select(F.col("id").alias("b"), F.col("copies").alias("copies_b"), F.col("v").alias("vb")), "b")
         .where(cosine_of("va", "vb") >= cosine).select("a", "b", "copies_a", "copies_b"), "vector-links")
 
+    # Every block of vectors that look meets every block of those that stand in the entry.
+    blocks = {"standing": "stand_block", "looking": "look_block"}
+    sides = []
+    for own, other in (("looking", "standing"), ("standing", "looking")):
+        count = lambda side: F.ceil(F.col(side) / BLOCK).cast("int")
+        sides.append(entries(own == "looking", "copies", "v").join(full, entry).select(
+            *entry, F.lit(own == "looking").alias("looks"), F.pmod(F.xxhash64("id"), count(own)).cast("int").alias(blocks[own]),
+            F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(blocks[other]), "id", "code", "copies", "v"))
+    compare = block_links([(word, shift, mask) for word, shift in part_of], cosine)
+    kind = distinct.schema["id"].dataType.simpleString()
+    within = sides[0].unionByName(sides[1]).groupBy(*entry, *blocks.values()).applyInArrow(compare, f"a {kind}, b {kind}, n long")
+    return stored(links.select("a", "b", F.col("copies_b").alias("n")).union(links.select("b", "a", "copies_a")).union(within), "all-vector-links")
+
+
+def block_links(parts: list[tuple[int, int, int]], cosine: float):
+    """Compare the vectors that look with those that stand. Pairs that met in an earlier table are left out."""
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        looks = rows["looks"].to_numpy(zero_copy_only=False)
+        _, order = np.unique(rows["id"].to_numpy(), return_inverse=True)
+        codes, units, copies = matrix(rows["code"].combine_chunks()), unit(matrix(rows["v"].combine_chunks())), rows["copies"].to_numpy()
+        linked = (units[looks] @ units[~looks].T >= cosine) & (order[looks][:, None] < order[~looks])
+        for word, shift, mask in parts[:key[0].as_py()]:
+            own = codes[:, word] >> shift & mask
+            apart = own[looks][:, None] ^ own[~looks]
+            linked &= apart & (apart - 1) != 0
+        at = np.concatenate([np.flatnonzero(looks), np.flatnonzero(~looks)])
+        count = np.concatenate([linked @ copies[~looks], copies[looks] @ linked])
+        # Each vector takes the least number among those it is linked to, until none changes.
+        left, right = np.arange(len(linked)), np.arange(linked.shape[1]) + len(linked)
+        while True:
+            before = left, right
+            right = np.minimum(right, np.where(linked, left[:, None], len(at)).min(0, initial=len(at)))
+            left = np.minimum(left, np.where(linked, right, len(at)).min(1, initial=len(at)))
+            if (before[0] == left).all() and (before[1] == right).all():
+                break
+        has = np.flatnonzero(count)
+        names = rows["id"].combine_chunks()
+        return pa.table({"a": names.take(pa.array(at[has])), "b": names.take(pa.array(at[np.concatenate([left, right])[has]])), "n": count[has]})
+
+    return compare
+
 
 def unit(vector: np.ndarray) -> np.ndarray:
     """The vector at length one; scaled first, so that very large and small components are safe."""

@@ -168,3 +168,21 @@ def test_pages_with_a_common_frame_meet_by_their_own_text(spark, monkeypatch):
         pages.append(frame[:20] + own + frame[20:])
     found = order_minhash.near_copies(spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc long, body string"), "doc", "body")
     assert {r.doc: r.class_id for r in found.collect()} == {i: i - 1 if i and i % 10 == 0 else i for i in range(1200)}
+
+
+def test_full_table_entries_are_compared_in_blocks(spark, monkeypatch):
+    """A large group of near but unequal vectors, made up for the test, beside others; some are repeated."""
+    random_ = np.random.default_rng(4)
+    centre = random_.standard_normal(32)
+    rows = [*(centre + random_.normal(0, 0.3, (500, 32))).tolist(), *random_.standard_normal((300, 32)).tolist()]
+    frame = spark.createDataFrame(list(enumerate([*rows, *rows[:20] * 3])), "key long, v array<double>")
+    found = []
+    for pairs, block in ((10**9, 1000), (50, 70)):
+        monkeypatch.setattr(binary_codes, "JOINED_PAIRS", pairs)
+        monkeypatch.setattr(binary_codes, "BLOCK", block)
+        found.append({r.key: tuple(r)[1:] for r in binary_codes.link_vectors(frame, "key", "v").collect()})
+    joined, blocked = (sum(n for n, *_ in rows.values()) for rows in found)
+    units = binary_codes.unit(np.array([*rows, *rows[:20] * 3]))
+    links = int((units @ units.T >= 0.9).sum()) - len(units)
+    assert 0.95 * links <= joined <= blocked <= links
+    assert {k: r[1] for k, r in found[0].items()} == {k: r[1] for k, r in found[1].items()}
