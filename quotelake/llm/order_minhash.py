@@ -40,7 +40,8 @@ ENTRY_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ENTRIES, dtype=np.
 #: Most five-grams of a short text, and the place of the entries that only short texts have.
 SHORT = 60
 RARE_PLACE = ENTRIES
-#: Texts that an entry may have and still be compared in full. Texts of fuller ones meet by their rarest five-grams.
+#: Texts that an entry may have and still be compared in full. In fuller ones, texts with enough of their own
+#: meet by their rarest five-grams.
 CROWD = 200
 #: The place of entries that stand in for crowded ones; it comes before all others, as these are left out.
 STAND_IN_PLACE = -1
@@ -182,15 +183,14 @@ def rare_entries(texts: DataFrame, place: int = RARE_PLACE) -> DataFrame:
     A near copy lacks at most a fifth of a text's five-grams. So if both texts list one
     more than that, in an order common to all texts, they have a listed one in common.
     Taking the rarest first keeps phrases that many texts have out of the lists.
-    Five-grams of a single text count as listed but link nothing.
+    Five-grams of a single text count as listed but link nothing. ``texts`` says how many have the five-gram.
     """
     grams = stored(texts.where("few is not null").select("id", "shingles", F.explode("few").alias("entry")), "rare-grams")
     found = stored(grams.groupBy("entry").agg(F.count("*").alias("texts")).where("texts > 1"), "repeated-grams")
     listed = F.floor((1 - SIMILARITY) * F.col("shingles") + 1e-9).cast("int") + 1
     single = F.col("shingles") - F.size("ranked")
     return (grams.join(found, "entry").groupBy("id", "shingles").agg(F.array_sort(F.collect_list(F.struct("texts", "entry"))).alias("ranked"))
-            .select("id", "shingles", F.lit(place).alias("place"),
-                    F.explode(F.slice("ranked", 1, F.greatest(listed - single, F.lit(0)))["entry"]).alias("entry")))
+            .select("id", "shingles", F.lit(place).alias("place"), F.inline(F.slice("ranked", 1, F.greatest(listed - single, F.lit(0))))))
 
 
 def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
@@ -203,8 +203,11 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     Equal texts count as one. Each sketch entry's texts are first compared with its
     most connected text, which costs one comparison per text even in a huge group.
     What this leaves unconnected is then compared in full within each entry,
-    behind a one-bit sketch that drops pairs far below the threshold. Entries of very many
-    texts are replaced by those of their texts' rarest five-grams first.
+    behind a one-bit sketch that drops pairs far below the threshold.
+
+    In an entry of very many texts, most may only have a passage in common. Those whose rarest five-grams are all
+    uncommon can't be near copies of a text that lacks these, so they leave the entry and meet by
+    them. Only texts that consist of common five-grams almost entirely stay.
     """
     rows = stored(texts.select(F.col(text_id).alias("id"), sketch(F.col(text)).alias("sketch"))
                   .select("id", "sketch.*"), "sketches")
@@ -214,7 +217,7 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
 
     once = rows.join(contents.select("content", F.col("first_id").alias("id")), ["content", "id"], "left_semi").dropDuplicates(["id"])
     entry = once.select("id", "shingles", F.posexplode("entries").alias("place", "entry")).unionByName(
-        stored(rare_entries(once), "rare-entries"))
+        stored(rare_entries(once).drop("texts"), "rare-entries"))
     sizes = entry.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(entry.join(stored(sizes, "entry-sizes"), "entry"), "shared-entries")
     scores = stored(shared.groupBy("id").agg(F.sum("size").alias("score")), "scores")
@@ -234,8 +237,12 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     mixed_entries = stored(placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
                            .where("low != high").select("entry", (F.col("texts") > CROWD).alias("crowded")), "mixed-entry-sizes")
     crowd = stored(placed.join(mixed_entries.where("crowded"), "entry").select("id", "shingles", "component").distinct(), "crowded-texts")
-    rare = rare_entries(candidates.join(crowd, "id").dropDuplicates(["id"]).select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE)
-    placed = placed.join(mixed_entries.where("not crowded").select("entry"), "entry").unionByName(rare.join(crowd.select("id", "component"), "id"))
+    rare = stored(rare_entries(candidates.join(crowd, "id").dropDuplicates(["id"]).select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE),
+                  "stand-in-entries")
+    common = rare.where(F.col("texts") > CROWD).select("id").distinct()
+    placed = (placed.join(mixed_entries.where("not crowded").select("entry"), "entry")
+              .unionByName(placed.join(mixed_entries.where("crowded").select("entry"), "entry").join(common, "id", "left_semi"))
+              .unionByName(rare.where(F.col("texts") <= CROWD).drop("texts").join(crowd.select("id", "component"), "id")))
     sketches = grams.select("id", "bits").join(rows.select("id", "entries").dropDuplicates(["id"]), "id")
     placed = stored(placed.join(sketches, "id"), "mixed-entries")
     x, y = placed.alias("x"), placed.alias("y")
