@@ -234,8 +234,10 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     classes = stored(components(links), "star-classes").withColumnRenamed("node", "id")
     placed = shared.select("entry", "place", "id", "shingles").join(classes, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    mixed_entries = stored(placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
-                           .where("low != high").select("entry", (F.col("texts") > CROWD).alias("crowded")), "mixed-entry-sizes")
+    # A crowd that is mostly connected already is a group of near copies; one that isn't only shares a passage.
+    mixed_entries = stored(placed.groupBy("entry", "component").agg(F.count("*").alias("texts"))
+                           .groupBy("entry").agg(F.count("*").alias("components"), F.sum("texts").alias("texts")).where("components > 1")
+                           .select("entry", ((F.col("texts") > CROWD) & (2 * F.col("components") > F.col("texts"))).alias("crowded")), "mixed-entry-sizes")
     crowd = stored(placed.join(mixed_entries.where("crowded"), "entry").select("id", "shingles", "component").distinct(), "crowded-texts")
     rare = stored(rare_entries(candidates.join(crowd, "id").dropDuplicates(["id"]).select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE),
                   "stand-in-entries")
