@@ -14,6 +14,8 @@ from quotelake.llm.corpus import packed_texts, table
 from quotelake.session import new_work_dir, scratch_folder, stored
 
 MASK = "[secret]"
+#: Document ids are below this number.
+ABOVE_IDS = 1 << 62
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,9 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies, whatever their ids: of equal texts one row stays.
 
-    Ids may be missing or repeated, so a row is known by its id and text. Rows with ids are preferred.
+    Rows whose id is missing or repeated get a number from their id and text that is above all ids, so of a
+    class with other rows one of the others stays.
     """
-    named = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")))
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_shared")), "repeated-ids")
+    unnamed = F.col("doc_id").isNull() | F.col("_shared").isNotNull()
+    number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(ABOVE_IDS)
+    named = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn("_row", F.when(unnamed, number).otherwise(F.col("doc_id")))
     classes = order_minhash.near_copies(named, "_row", "text")
     rows = stored(classes.groupBy("_row").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")), "near-copies")
     kept = named.join(rows.where("not kept").select("_row"), "_row", "left_anti")
