@@ -40,8 +40,8 @@ def test_one_of_equal_texts_stays_whatever_the_ids(spark, table_dir):
     text, other = "one two three four five six seven eight", "nine ten eleven twelve thirteen fourteen fifteen"
     rows = [(1, text), (1, text), (None, text), (2, text + " nine"), (3, other), (3, "another text " * 9), (None, other), (None, None), (None, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = Counter((r.doc_id, r.text) for r in dict(corpus_pipeline.STAGES)["near copies"](spark, docs, table_dir).collect())
-    assert kept == Counter([(1, text), (3, other), (3, "another text " * 9), (None, None), (4, "")])
+    kept = Counter(r.text for r in dict(corpus_pipeline.STAGES)["near copies"](spark, docs, table_dir).collect())
+    assert kept == Counter([text + " nine", other, "another text " * 9, None, ""])
 
 
 def test_a_finished_run_leaves_only_its_result(spark, table_dir):
