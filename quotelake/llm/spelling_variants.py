@@ -37,6 +37,12 @@ def signatures(parts: list[str], left_out: int, length: Column) -> Column:
                      for out in combinations(range(PARTS), left_out)])
 
 
+def on_signature(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of both sides with one signature. The hint keeps Spark from sending a side to the driver and all
+    executors: it takes the rows for as few as there are words, though each word has many signatures."""
+    return a.join(b.hint("merge"), "signature")
+
+
 def near_pairs(vocabulary: DataFrame) -> DataFrame:
     """``a`` and ``b`` with their counts for every two words of ``vocabulary`` (``word``, ``n``) that are one edit apart."""
     names = [f"part{i}" for i in range(PARTS)]
@@ -49,9 +55,9 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
 
     one_edit = F.levenshtein("a", "b", 1) == 1
     # A replaced letter changes up to two parts of words of one length.
-    replaced = side("a", 2, F.col("length")).join(side("b", 2, F.col("length")), "signature").where(F.col("a") < F.col("b"))
+    replaced = on_signature(side("a", 2, F.col("length")), side("b", 2, F.col("length"))).where(F.col("a") < F.col("b"))
     # An inserted letter changes one part; the longer word looks among those that are shorter by one.
-    inserted = side("a", 1, F.col("length")).join(side("b", 1, F.col("length") - 1), "signature")
+    inserted = on_signature(side("a", 1, F.col("length")), side("b", 1, F.col("length") - 1))
     return stored(replaced.where(one_edit).unionByName(inserted.where(one_edit)).drop("signature").distinct(), "near-words")
 
 

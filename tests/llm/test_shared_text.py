@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm import collocations, common_lines, corpus, spelling_variants
 from quotelake.llm.phrase_index import PhraseIndex
@@ -160,6 +161,13 @@ def test_spelling_variants_equal_a_search_of_all_pairs(spark):
     assert sum(form is not None and root != form for _, form, root, *_ in wanted) > 10
 
 
+def test_signatures_are_not_sent_to_the_driver(spark):
+    side = spark.range(10).select(F.col("id").cast("string").alias("signature"))
+    joined = spelling_variants.on_signature(side, side)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 10
+
+
 def test_words_are_runs_of_latin_letters(spark):
     texts = frame(spark, [(1, "Don't STOP Été-x ÉTÉ ŁódŹ 日本 a1b", ""), (2, None, ""), (3, "", "")])
     found = spelling_variants.words_of(texts.select("doc_id", "text"), "text").collect()
