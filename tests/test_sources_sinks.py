@@ -136,3 +136,18 @@ def test_compression_report_round_trip(spark, sf0001):
               IN (SELECT file_key FROM landed_quotes)
         GROUP BY 1""").fetchall())
     assert {k: r.parquet_bytes for k, r in report.items()} == {k: int(v) for k, v in want.items()}
+
+
+def test_folders_are_listed_in_few_tasks_and_hold_only_data(spark, tmp_path):
+    path = f"{tmp_path}/layer"
+    write_partitioned(spark.range(80).withColumn("part", F.col("id")), path, ["part"])
+    spark.sparkContext.setJobGroup("listing", "reads many folders")
+    try:
+        rows = spark.read.schema("id long, part long").parquet(path)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 8
+    assert rows.where("id = part").count() == 80
+    assert not [f for f in tmp_path.rglob("*.crc") if f.name.startswith(".part-")]
