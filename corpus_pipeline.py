@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import order_minhash, quality_rules, secret_scan
 from quotelake.llm.corpus import packed_texts, table
+from quotelake.llm.id_filter import marked
 from quotelake.session import new_work_dir, scratch_folder, stored
 
 MASK = "[secret]"
@@ -36,10 +37,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     named = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn("_row", F.when(unnamed, number).otherwise(F.col("doc_id")))
     classes = order_minhash.near_copies(named, "_row", "text")
     rows = stored(classes.groupBy("_row").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")), "near-copies")
-    kept = named.join(rows.where("not kept").select("_row"), "_row", "left_anti")
-    repeated = rows.where("kept and rows > 1").select("_row")
-    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
+    # Most rows stay and have a number of their own. They skip the join, which saves shuffling their texts.
+    others = stored(rows.where("not kept or rows > 1").select("_row", "kept"), "dropped-or-repeated")
+    split = marked(named, others, "_row", "_checked")
+    once = split.where("_checked").join(others.where("not kept"), "_row", "left_anti").dropDuplicates(["_row"])
+    return split.where("not _checked").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

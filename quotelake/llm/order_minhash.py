@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, Lo
 
 from quotelake.llm.byte_spans import mixed, powers, span_hashes, text_blocks, word_spans
 from quotelake.llm.components import components
+from quotelake.llm.id_filter import rows_with
 from quotelake.session import stored
 
 #: Words in a shingle, and the similarity from which two texts are near copies.
@@ -225,8 +226,8 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     centres = stored(shared.groupBy("entry").agg(F.max(F.struct("score", "id", "shingles")).alias("centre")), "centres")
     alike = lambda x, y: (F.least(x, y) >= SIMILARITY * F.greatest(x, y))
 
-    candidates = texts.select(F.col(text_id).alias("id"), F.col(text).alias("text")).join(scores.select("id"), "id", "left_semi")
-    grams = stored(candidates.select("id", gram_hashes("text").alias("g")).select("id", "g.*"), "grams").dropDuplicates(["id"])
+    named = texts.select(F.col(text_id).alias("id"), F.col(text).alias("text"))
+    grams = stored(rows_with(named, scores, "id").select("id", gram_hashes("text").alias("g")).select("id", "g.*"), "grams").dropDuplicates(["id"])
     star = (shared.join(centres, "entry").where((F.col("id") != F.col("centre.id")) & alike(F.col("shingles"), F.col("centre.shingles")))
             .select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct())
     links = stored(verified(star, grams), "star-links")
@@ -239,8 +240,8 @@ def near_copies(texts: DataFrame, text_id: str, text: str) -> DataFrame:
                            .groupBy("entry").agg(F.count("*").alias("components"), F.sum("texts").alias("texts")).where("components > 1")
                            .select("entry", ((F.col("texts") > CROWD) & (2 * F.col("components") > F.col("texts"))).alias("crowded")), "mixed-entry-sizes")
     crowd = stored(placed.join(mixed_entries.where("crowded"), "entry").select("id", "shingles", "component").distinct(), "crowded-texts")
-    rare = stored(rare_entries(candidates.join(crowd, "id").dropDuplicates(["id"]).select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE),
-                  "stand-in-entries")
+    crowded = rows_with(named, crowd, "id").join(crowd, "id").dropDuplicates(["id"])
+    rare = stored(rare_entries(crowded.select("id", "shingles", all_shingles("text").alias("few")), STAND_IN_PLACE), "stand-in-entries")
     common = rare.where(F.col("texts") > CROWD).select("id").distinct()
     placed = (placed.join(mixed_entries.where("not crowded").select("entry"), "entry")
               .unionByName(placed.join(mixed_entries.where("crowded").select("entry"), "entry").join(common, "id", "left_semi"))

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import corpus_pipeline
+from quotelake.llm.id_filter import marked, rows_with
 from quotelake.session import checkpoint_root
 
 
@@ -51,3 +52,16 @@ def test_a_finished_run_leaves_only_its_result(spark, table_dir):
     assert packed.count() > 0
     left = {f.name for f in folder.iterdir()} - before
     assert len(left) == 1 and left.pop().startswith("prepared-corpus")
+
+
+def test_rows_that_skip_the_join_by_ids_are_others(spark):
+    """Every row with a listed id is marked, nearly no other one is, and rows without an id never match."""
+    rows = spark.range(20000).selectExpr("if(id % 1000 = 7, null, id) as id", "id as was").unionByName(spark.range(50).selectExpr("id", "id as was"))
+    ids = rows.where("id % 100 = 3").select("id")
+    marks = Counter((r.listed, r.may) for r in marked(rows, ids, "id", "may").selectExpr("coalesce(id % 100 = 3, false) as listed", "may").collect())
+    assert marks[True, True] == 201 and marks[True, False] == 0 and marks[False, True] < 50
+    assert sum(marks.values()) == 20050
+    found = rows_with(rows, ids, "id")
+    assert found.columns == rows.columns
+    assert Counter(r.was for r in found.collect()) == Counter([*range(3, 20000, 100), 3])
+    assert rows_with(rows, ids.limit(0), "id").isEmpty()
