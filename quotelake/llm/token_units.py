@@ -19,8 +19,9 @@ from quotelake.llm.byte_spans import text_blocks
 
 #: The splitting rule whose pieces are independent of what stands around them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Pieces remembered by one process; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+#: Pieces remembered by one process; beyond it the memory starts anew. Texts never run out of new words, and
+#: several processes share an executor.
+REMEMBERED = 250_000
 #: Bytes from which a piece is remembered by its digest.
 LONG_PIECE = 256
 
