@@ -40,6 +40,21 @@ def encoded_with(build: Callable, *arguments) -> Callable[[Column], Column]:
     return encode.asNondeterministic()
 
 
+def ended_rows(build: Callable, *arguments, end: int) -> Callable[[pa.Array], Iterator[pa.Array]]:
+    """A function for use inside tasks: binary ids of texts, block by block, with the id ``end`` after each text's own."""
+
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
+        for ids, ends in kept_encoder(build, *arguments).ids_of(texts):
+            moved = ends + np.arange(len(ends))
+            whole, own = np.full(moved[-1], end, np.uint32), np.ones(moved[-1], bool)
+            own[moved[1:] - 1] = False
+            whole[own] = ids
+            yield binary_rows(whole, moved)
+        pa.default_memory_pool().release_unused()  # several worker processes share an executor's memory
+
+    return encode
+
+
 def encode(tokenizer_json: str) -> Callable[[Column], Column]:
     """Byte-pair encoding by an index from symbol pairs to positions.
 

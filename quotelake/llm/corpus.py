@@ -75,10 +75,8 @@ def archived_web_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_texts(documents: DataFrame) -> DataFrame:
     """Tokenize documents and pack them into sequences of 4096 tokens; a document ends with its own mark."""
-    encode = bpe_codec.encoded_with(library_encoder, "json", tokenizer_file())
-    with_small_batches(documents)
-    ids = F.concat(encode(F.col("text")), F.lit(DOCUMENT_END.to_bytes(4, "little")))
-    return packing.pack(documents.select("doc_id", ids.alias("ids")), "doc_id", "ids").withColumnsRenamed(
+    encode = bpe_codec.ended_rows(library_encoder, "json", tokenizer_file(), end=DOCUMENT_END)
+    return packing.pack(with_small_batches(documents), "doc_id", "text", encode=encode).withColumnsRenamed(
         {"example_id": "doc_id", "example_tokens": "doc_tokens"})
 
 

@@ -7,7 +7,7 @@ has the largest dot product with the room left, each measured against its limit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,10 +122,11 @@ class Packer:
 
 
 def pack(examples: DataFrame, example_id: str, ids: str, loss_from: str | None = None,
-         limits: Limits = Limits()) -> DataFrame:
+         limits: Limits = Limits(), encode: Callable[[pa.Array], Iterator[pa.Array]] | None = None) -> DataFrame:
     """One row per piece of an example: which tokens, and where they lie in which sequence.
 
-    ``ids`` is a binary column of unsigned 32-bit ids; ``loss_from`` names a column
+    ``ids`` is a binary column of unsigned 32-bit ids. With ``encode`` it is any column that this function turns into
+    such ids, a block of rows at a time; the ids then needn't pass between two Python processes. ``loss_from`` names a column
     with the position of the first token that bears loss (NULL or none: all do).
     Returns example_id, start, length, ids, example_tokens, sequence_id, offset.
     Each task packs its own rows, so nothing is shuffled and no group gathers in one
@@ -166,21 +167,24 @@ def pack(examples: DataFrame, example_id: str, ids: str, loss_from: str | None =
             if columns[0]:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=schema.names)
 
-        types = None
+        types, rows = None, []
         for batch in batches:
             types = types or [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            for first in range(0, batch.num_rows, WAITING):
-                rows = []
-                for name, data, loss in zip(*(c.slice(first, WAITING) for c in batch.columns), strict=True):
+            names, losses = iter(batch.column(0)), iter(batch.column(2))
+            for block in encode(batch.column(1)) if encode else [batch.column(1)]:
+                for data, name, loss in zip(block, names, losses):  # the block first, so that its end takes no name
                     if tokens := data.as_py():
                         held[seen] = (name.as_py(), tokens)
                         rows.append((seen, len(tokens) // 4, loss.as_py()))
                         seen += 1
-                if rows:
-                    packer.add(*np.array(rows, np.int64).T)
-                    packer.fill(WAITING)
-                if len(packer.sequences) > 256:
-                    yield from finished()
+                    if len(rows) == WAITING:
+                        packer.add(*np.array(rows, np.int64).T)
+                        packer.fill(WAITING)
+                        rows = []
+                    if len(packer.sequences) > 256:
+                        yield from finished()
+        if rows:
+            packer.add(*np.array(rows, np.int64).T)
         packer.fill(0)
         yield from finished()
 

@@ -8,22 +8,22 @@ task's process go to the encoder.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from quotelake.llm.byte_spans import text_blocks
+from quotelake.llm.byte_spans import BYTE_VALUES, mixed, text_blocks
 
 #: The splitting rule whose pieces are independent of what stands around them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Pieces remembered by one process; beyond it the memory starts anew. Texts never run out of new words, and
-#: several processes share an executor.
-REMEMBERED = 250_000
-#: Bytes from which a piece is remembered by its digest.
-LONG_PIECE = 256
+#: Pieces remembered by one process, and bytes of their text; beyond either the memory starts anew. Texts never
+#: run out of new words, and several processes share an executor.
+REMEMBERED = 1_000_000
+REMEMBERED_BYTES = 16 << 20
+#: A fixed random odd value for each place in a piece, so that pieces of the same letters get unrelated hashes.
+PLACE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 #: Letters below this one (Latin with its common accents) have one composed form.
 COMPOSED_LETTERS_END = "\u0180"
@@ -103,6 +103,85 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class Column:
+    """An array that grows at its end, with room to spare so that it is seldom copied."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.zeros(1024, kind), 0
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[:self.size]
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            room = np.empty(end + end // 4, self.room.dtype)
+            room[:self.size] = self.values
+            self.room = room
+        self.room[self.size:end] = values
+        self.size = end
+
+
+class PieceMemory:
+    """Numbers pieces in the order in which they come, and finds many at once.
+
+    A hash table over plain arrays: it takes a fraction of the memory of a dict of bytes objects. A hash only says
+    where to look; a piece is known if all its bytes are equal.
+    """
+
+    def __init__(self):
+        self.slots = np.full(1 << 12, -1, np.int32)
+        self.hashes, self.letters, self.ends = Column(np.uint64), Column(np.uint8), Column(np.int64)
+
+    @staticmethod
+    def hashed(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """One hash for each piece; none is empty."""
+        places = np.arange(len(letters)) - np.repeat(offsets[:-1], np.diff(offsets))
+        return mixed(np.add.reduceat(BYTE_VALUES[letters] * PLACE_VALUES[places & 255], offsets[:-1]))
+
+    def find(self, hashes: np.ndarray, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1."""
+        found, left = np.full(len(hashes), -1), np.arange(len(hashes))
+        at = self.first_slot(hashes)
+        while len(left):
+            number = self.slots[at]
+            used = number >= 0
+            left, at, number = left[used], at[used], number[used]
+            same = self.hashes.values[number] == hashes[left]
+            found[left[same]] = number[same]
+            left, at = left[~same], (at[~same] + 1) & (len(self.slots) - 1)
+        known = np.flatnonzero(found >= 0)
+        ends, sizes = self.ends.values[found[known]], np.diff(offsets)[known]
+        begins = np.where(found[known] > 0, self.ends.values[found[known] - 1], 0)
+        differ = ends - begins != sizes
+        found[known[differ]] = -1
+        known, begins, sizes = known[~differ], begins[~differ], sizes[~differ]
+        wrong = self.letters.values[joined_ranges(begins, sizes)] != letters[joined_ranges(offsets[known], sizes)]
+        if wrong.any():
+            found[known[np.searchsorted(np.cumsum(sizes), np.flatnonzero(wrong), "right")]] = -1
+        return found
+
+    def add(self, hashes: np.ndarray, letters: np.ndarray, sizes: np.ndarray) -> None:
+        """Enter new pieces, whose letters lie in a row."""
+        first = self.hashes.size
+        self.hashes.extend(hashes)
+        self.ends.extend(self.letters.size + np.cumsum(sizes))
+        self.letters.extend(letters)
+        if 2 * self.hashes.size > len(self.slots):
+            self.slots, first = np.full(1 << (4 * self.hashes.size - 1).bit_length(), -1, np.int32), 0
+        number = np.arange(first, self.hashes.size, dtype=np.int32)
+        at = self.first_slot(self.hashes.values[first:])
+        while len(number):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = number[free]
+            left = self.slots[at] != number
+            number, at = number[left], (at[left] + 1) & (len(self.slots) - 1)
+
+    def first_slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self.slots) - 1)).astype(np.int64)
+
+
 class PieceEncoder:
     """Encodes blocks of texts; ``encode`` gets new pieces as strings and returns their ids and id counts."""
 
@@ -111,27 +190,38 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[bytes | str, int] = {}
-        self.counts, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.known = PieceMemory()
+        self.count, self.start, self.id = Column(np.int32), Column(np.int64), Column(np.uint32)
+
+    @property
+    def counts(self) -> np.ndarray:
+        return self.count.values
 
     def look_up(self, data, starts, ends) -> np.ndarray:
-        """The memory's row for each piece; new pieces are encoded and remembered first."""
+        """The memory's number for each piece; new pieces are encoded and remembered first."""
         sizes = ends - starts
+        if not len(sizes):
+            return np.zeros(0, np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         letters = np.ascontiguousarray(data[joined_ranges(starts, sizes)])
         found = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-        if len(self.rows) > REMEMBERED:
+        if self.known.hashes.size > REMEMBERED or self.known.letters.size > REMEMBERED_BYTES:
             self.forget()
-        distinct = found.dictionary.to_pylist()
-        # A very long piece is remembered by its digest.
-        keys = [piece if len(piece) <= LONG_PIECE else hashlib.sha256(piece).hexdigest() for piece in distinct]
-        new = [at for at, key in enumerate(keys) if key not in self.rows]
-        if new:
-            ids, counts = self.encode([distinct[at].decode("utf-8", "replace") for at in new])
-            self.rows.update(zip((keys[at] for at in new), range(len(self.counts), len(self.counts) + len(new))))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-            self.counts, self.ids = np.concatenate([self.counts, counts]), np.concatenate([self.ids, ids])
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))
+        distinct = found.dictionary
+        _, offsets, letters = distinct.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[:len(distinct) + 1]
+        letters = np.frombuffer(letters, np.uint8)[:offsets[-1]]
+        hashes = self.known.hashed(letters, offsets)
+        rows = self.known.find(hashes, letters, offsets)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            rows[new] = np.arange(self.count.size, self.count.size + len(new))
+            ids, counts = self.encode([piece.decode("utf-8", "replace") for piece in distinct.take(pa.array(new)).to_pylist()])
+            sizes = np.diff(offsets)[new]
+            self.known.add(hashes[new], letters[joined_ranges(offsets[new], sizes)], sizes)
+            self.start.extend(self.id.size + np.cumsum(counts) - counts)
+            self.count.extend(counts)
+            self.id.extend(ids)
         return rows[found.indices.to_numpy()]
 
     def counts_of(self, texts: pa.Array) -> np.ndarray:
@@ -150,7 +240,7 @@ class PieceEncoder:
             data, starts, ends, first = pieces(data, offsets, self.specials)
             rows = self.look_up(data, starts, ends)
             total = np.concatenate([[0], np.cumsum(self.counts[rows])])
-            yield self.ids[joined_ranges(self.starts[rows], self.counts[rows])], total[first]
+            yield self.id.values[joined_ranges(self.start.values[rows], self.counts[rows])], total[first]
 
 
 class TextEncoder:

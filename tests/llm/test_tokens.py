@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from quotelake.llm import bpe_codec, corpus, packing, token_counts
 from quotelake.llm.pair_index_bpe import PairIndexBpe
+from quotelake.llm.token_units import PieceMemory
 
 # Texts made up to hit special strings, contractions, combining marks, odd white space and long runs.
 ODD_TEXTS = [
@@ -89,6 +90,29 @@ def test_counts_with_tokenizers_that_keep_white_space(odd, tmp_path, kind, name)
     assert {r.doc_id: r.n_tokens for r in counts} == wanted
 
 
+
+def test_remembered_pieces_are_told_apart_by_their_bytes():
+    memory, words = PieceMemory(), [b"a", b"be", b"eb", b"x" * 700, *[b"w%d" % n for n in range(9000)]]
+    offsets = np.cumsum([0, *map(len, words)])
+    letters = np.frombuffer(b"".join(words), np.uint8)
+    hashes = memory.hashed(letters, offsets)
+    assert len(set(hashes.tolist())) == len(words)
+    hashes[2] = hashes[1]
+    assert (memory.find(hashes, letters, offsets) == -1).all()
+    memory.add(hashes[:2], letters[:3], np.array([1, 2]))
+    assert memory.find(hashes, letters, offsets).tolist() == [0, 1] + [-1] * (len(words) - 2)
+    memory.add(hashes[3:], letters[offsets[3]:], np.diff(offsets)[3:])
+    assert memory.find(hashes, letters, offsets).tolist() == [0, 1, -1, *range(2, len(words) - 1)]
+
+
+def test_texts_are_tokenized_where_they_are_packed(odd, tokenizer):
+    packed = corpus.packed_texts(odd)
+    assert "EvalPython" not in packed._jdf.queryExecution().executedPlan().toString()  # one Python process for each task
+    rows = packed.withColumnRenamed("doc_id", "example_id").collect()
+    tokens = {i: np.array([*ids, corpus.DOCUMENT_END], "<u4").tobytes() for i, ids in enumerate(library_ids(tokenizer, ODD_TEXTS))}
+    check_packing(rows, tokens, packing.Limits())
+
+
 def check_packing(rows, tokens, limits):
     """Every token lies in one piece, sequences have no gaps, and no limit is passed."""
     by_example, by_sequence = {}, {}
