@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.timecols import instant_literal
 from quotelake.plans import defaults
-from quotelake.plans.refine import published, refine_layer
+from quotelake.plans.refine import VERSION_PARTITIONS, published, refine_layer
 from quotelake.schemas import REFINED_COLUMNS
 from quotelake.session import new_work_dir
 from quotelake.sinks.catalog import version_table
@@ -49,7 +49,7 @@ def publish_as_of(spark: SparkSession, landed: DataFrame, extract: DataFrame, in
     """
     location = f"{layer}/{instant:%Y%m%dT%H%M%S%f}"
     raw = unify_raw(landed.where(F.col("landed_at") < instant_literal(instant)), extract)
-    report = refine_layer(spark, raw, location, instant, table=table)
+    report = refine_layer(spark, raw, location, instant, table=table, partition_by=VERSION_PARTITIONS)
     if report.warning:
         raise RuntimeError(report.warning)
     return version_table(table, location)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quotelake.operators.arrivals import handle_notices
 from quotelake.operators.bars import daily_bars
 from quotelake.operators.contents import differences, digests
-from quotelake.plans import compaction, ingest, reconcile, refine, upsert, vendor_csv
+from quotelake.plans import changes, compaction, ingest, reconcile, refine, upsert, vendor_csv
 from quotelake.plans.merge_buckets import merge_buckets
 from quotelake.schemas import EXTRACT_QUOTES, LANDED_QUOTES, VENDOR_HISTORY
+from quotelake.session import shuffle_tasks
 from quotelake.sinks import lake
 from quotelake.sources.raw_layer import read_shared_raw, unify_raw
 from quotelake.sources.vendor import adjusted_quotes
@@ -68,6 +69,14 @@ def test_readers_see_the_old_version_until_the_new_one_is_finished(spark, tmp_pa
     assert price() == [3.0] and old.first().preco_fechamento == 1.0
 
 
+def test_versions_are_written_in_few_files(spark, tmp_path):
+    rows = [landed(t, dt.datetime(2024, month, 4), key=f"{t}{month}") for t in "ABCDEFGHIJKLMNOPQRST" for month in range(1, 13)]
+    source = spark.createDataFrame(rows, LANDED_QUOTES), spark.createDataFrame([], EXTRACT_QUOTES)
+    changes.publish_as_of(spark, *source, dt.datetime(2030, 1, 1, tzinfo=UTC), str(tmp_path), "quotes_lake_test.few_files")
+    assert refine.published(spark, "quotes_lake_test.few_files").count() == len(rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) <= shuffle_tasks(spark)
+
+
 def test_differences_name_changed_lost_and_doubled_rows(spark):
     rows = lambda values: spark.createDataFrame(values, "day string, ticker string, price double")
     read = rows([("a", "T", 1.0), ("b", "T", 1.0), ("c", "T", 1.0), ("d", None, None), (None, "T", 2.0), ("e", "T", 1.0), ("e", "U", 2.0)])
