@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from quotelake.operators import filters
 from quotelake.operators.contents import digests, require_equal
 from quotelake.plans import defaults
-from quotelake.plans.refine import REFINED_TABLE, RefineReport, folder_text, published, refine_layer
+from quotelake.plans.refine import REFINED_TABLE, VERSION_PARTITIONS, RefineReport, folder_text, published, refine_layer
 from quotelake.session import new_work_dir, path_exists
 from quotelake.sinks import lake
 from quotelake.sources.raw_layer import current_landings, stack_writers
@@ -107,7 +107,8 @@ def run_daily_refresh(spark: SparkSession, root: str, output: str, period: str =
     batch = vendor_batch(t.vendor_history, t.instruments, period, as_of)
     landed = land_ticker_days(spark, batch, output, run_at or dt.datetime.now(dt.timezone.utc), period)
     layer = upserted_layer(spark, current_landings(t.landed_quotes), output)
-    refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined/{uuid.uuid4().hex}", run_at, table)
+    refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined/{uuid.uuid4().hex}", run_at, table,
+                           partition_by=VERSION_PARTITIONS)
     if refined.warning:
         raise RuntimeError(refined.warning)
     return DailyReport(landed, refined)
