@@ -45,8 +45,28 @@ def vendor_batch(vendor: DataFrame, instruments: DataFrame, period: str = defaul
     return filters.filter_period(dated, period, as_of, key="ticker").select(*RAW_COLUMNS, "trading_day")
 
 
+@dataclasses.dataclass
+class Landing:
+    rows: int
+    # All landed rows of the batch's days, as read back from their objects.
+    read: DataFrame
+    # The objects of other days, which earlier runs landed.
+    earlier: DataFrame
+
+
+def landed_objects(spark: SparkSession, output: str) -> DataFrame:
+    """Scan of every object landed under ``output``."""
+    return lake.scan_ticker_days(spark, f"{output}/raw", RAW_LAYER_SCHEMA).withColumn("ticker", folder_text("ticker"))
+
+
 def land_ticker_days(spark: SparkSession, batch: DataFrame, output: str, run_at: dt.datetime, period: str) -> int:
-    """Land ``batch`` under ``output/raw``, replacing exactly its ticker-days; return its rows.
+    """Land ``batch`` as ``land_batch`` does; return its rows."""
+    landing = land_batch(spark, batch, output, run_at, period)
+    return landing.rows if landing else 0
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, output: str, run_at: dt.datetime, period: str) -> Landing | None:
+    """Land ``batch`` under ``output/raw``, replacing exactly its ticker-days; None if it has no rows.
 
     The batch is staged first, so the vendor scan runs once and a retried write sees the same
     rows. The manifest under ``output`` gets a row per written object. Raises if the rows written
@@ -55,26 +75,31 @@ def land_ticker_days(spark: SparkSession, batch: DataFrame, output: str, run_at:
     batch.write.mode("overwrite").parquet(f"{output}/staging")
     staged = spark.read.schema(batch.schema).parquet(f"{output}/staging")
     rows = staged.count()
-    if rows:
-        lake.write_raw_by_ticker_date(staged, f"{output}/raw")
-        keys = staged.select(F.col("trading_day").alias("date"), "ticker").distinct()
-        # The days of a period are bounded by the calendar; as literals they prune the folders read.
-        days = [r[0] for r in keys.select("date").distinct().collect()]
-        scan = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").where(F.col("date").isin(days)).withColumn("ticker", folder_text("ticker"))
-        landed = scan.join(keys, ["date", "ticker"], "left_semi")
-        require_equal(digests(staged.withColumnRenamed("trading_day", "date"), ["date", "ticker"], RAW_COLUMNS),
-                      digests(landed, ["date", "ticker"], RAW_COLUMNS), ["date", "ticker"], "landing")
-        objects = lake.written_objects(scan, ["date", "ticker"]).join(keys, ["date", "ticker"], "left_semi")
-        lake.write_manifest(objects, f"{output}/manifest", run_at, period)
-    return rows
-
-
-def upserted_layer(spark: SparkSession, current: DataFrame, output: str) -> DataFrame:
-    """The raw layer after the upsert: landed rows (origin 'batch') and the stored rows they don't replace ('layer')."""
+    if not rows:
+        return None
+    lake.write_raw_by_ticker_date(staged, f"{output}/raw")
+    keys = staged.select(F.col("trading_day").alias("date"), "ticker").distinct()
+    # The days of a period are bounded by the calendar; as literals they prune the folders read.
+    of_batch = F.coalesce(F.col("date").isin([r[0] for r in keys.select("date").distinct().collect()]), F.lit(False))
+    objects = landed_objects(spark, output)
+    read = lake.read_back(objects.where(of_batch))
+    landed = read.join(keys, ["date", "ticker"], "left_semi")
+    require_equal(digests(staged.withColumnRenamed("trading_day", "date"), ["date", "ticker"], RAW_COLUMNS),
+                  digests(landed, ["date", "ticker"], RAW_COLUMNS), ["date", "ticker"], "landing")
+    lake.write_manifest(lake.written_objects(landed, ["date", "ticker"]), f"{output}/manifest", run_at, period)
+    return Landing(rows, read, objects.where(~of_batch))
+
+
+def upserted_layer(spark: SparkSession, current: DataFrame, output: str, landing: Landing | None = None) -> DataFrame:
+    """The raw layer after the upsert: landed rows (origin 'batch') and the stored rows they don't replace ('layer').
+
+    Objects that the latest ``landing`` has read back are not opened again. The rows stay as they are when later runs replace objects.
+    """
     stored_rows = current.select(*RAW_COLUMNS, F.to_date("data").alias("trading_day"), F.lit("layer").alias("origin"))
     if not path_exists(spark, f"{output}/raw"):
         return stored_rows
-    landed = spark.read.schema(RAW_LAYER_SCHEMA).parquet(f"{output}/raw").withColumn("ticker", folder_text("ticker")).select(
+    objects = lake.read_back(landing.earlier if landing else landed_objects(spark, output))
+    landed = (landing.read.unionByName(objects) if landing else objects).select(
         *RAW_COLUMNS, F.col("date").alias("trading_day"), F.lit("batch").alias("origin"))
     replaced = landed.select("ticker", "trading_day").distinct()
     return landed.unionByName(stored_rows.join(replaced, ["ticker", "trading_day"], "left_anti"))
@@ -85,8 +110,8 @@ def upsert_raw_ticker_days(spark: SparkSession, root: str, period: str = default
     """Land the vendor's bars of a trailing period; return the raw layer with each row's origin."""
     t = Tables(spark, root)
     output = output or new_work_dir(spark, "upsert")
-    land_ticker_days(spark, vendor_batch(t.vendor_history, t.instruments, period, as_of), output, defaults.AS_OF, period)
-    return upserted_layer(spark, current_landings(t.landed_quotes), output)
+    landing = land_batch(spark, vendor_batch(t.vendor_history, t.instruments, period, as_of), output, defaults.AS_OF, period)
+    return upserted_layer(spark, current_landings(t.landed_quotes), output, landing)
 
 
 @dataclasses.dataclass
@@ -105,13 +130,13 @@ def run_daily_refresh(spark: SparkSession, root: str, output: str, period: str =
     """
     t = Tables(spark, root)
     batch = vendor_batch(t.vendor_history, t.instruments, period, as_of)
-    landed = land_ticker_days(spark, batch, output, run_at or dt.datetime.now(dt.timezone.utc), period)
-    layer = upserted_layer(spark, current_landings(t.landed_quotes), output)
+    landing = land_batch(spark, batch, output, run_at or dt.datetime.now(dt.timezone.utc), period)
+    layer = upserted_layer(spark, current_landings(t.landed_quotes), output, landing)
     refined = refine_layer(spark, stack_writers(layer, t.extract_quotes), f"{output}/refined/{uuid.uuid4().hex}", run_at, table,
                            partition_by=VERSION_PARTITIONS)
     if refined.warning:
         raise RuntimeError(refined.warning)
-    return DailyReport(landed, refined)
+    return DailyReport(landing.rows if landing else 0, refined)
 
 
 def daily_refresh(spark: SparkSession, root: str, period: str = defaults.PERIOD, as_of: dt.date = defaults.AS_OF_DAY,

@@ -108,6 +108,33 @@ def test_empty_tickers_have_a_manifest_row(spark, tmp_path):
         assert sorted(r.ticker for r in lake.read_manifest(spark, f"{tmp_path}/{run}/manifest").collect()) == ["", "A"]
 
 
+def test_landed_objects_are_opened_once(spark, tmp_path):
+    day = lambda n: dt.datetime(2024, 3, n)
+    current = spark.createDataFrame([landed("A", day(4), 9.0), landed("C", day(4), 9.0)], LANDED_QUOTES)
+
+    def upsert_rows(*rows):
+        batch = spark.createDataFrame(rows, LANDED_QUOTES).select(*upsert.RAW_COLUMNS, F.to_date("data").alias("trading_day"))
+        landing = upsert.land_batch(spark, batch, str(tmp_path), dt.datetime(2024, 4, 1), "5d")
+        return upsert.upserted_layer(spark, current, str(tmp_path), landing)
+
+    found = lambda layer: sorted((r.ticker, r.data.day, r.fechamento, r.origin) for r in layer.collect())
+    first = upsert_rows(landed("A", day(4), 1.0), landed("B", day(4), 1.0), landed("B", day(5), 1.0))
+    second = upsert_rows(landed("A", day(4), 2.0))
+    kept = [("B", 4, 1.0, "batch"), ("B", 5, 1.0, "batch"), ("C", 4, 9.0, "layer")]
+    assert found(second) == [("A", 4, 2.0, "batch"), *kept]
+    assert not [f for f in second.inputFiles() if f"{tmp_path}/raw/" in f]
+    assert found(first) == [("A", 4, 1.0, "batch"), *kept]  # though its object of A has been replaced
+
+
+def test_small_objects_are_read_in_few_tasks(spark, tmp_path):
+    objects = 4 * shuffle_tasks(spark)
+    spark.range(objects).repartition(objects, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/raw")
+    with lake.session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        copy = lake.read_back(spark.read.parquet(f"{tmp_path}/raw"))
+    assert lake.written_objects(copy.where("id is not null"), []).agg(F.sum("records")).first()[0] == objects
+    assert len(copy.inputFiles()) <= shuffle_tasks(spark) + 1
+
+
 def test_compaction_takes_back_tickers_that_are_active_again(spark, tmp_path):
     at = lambda month: dt.datetime(2024, month, 1, tzinfo=UTC)
     key = lambda t, d: f"raw/date=2024-03-0{d}/{t}.parquet"
